@@ -395,3 +395,25 @@ def daily_run(spark: SparkSession, source_dir: str, warehouse: str | None = None
         if raise_on_failure:
             raise
     return daily.published_counts(store)
+
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'src_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM src_customers
+UNION ALL SELECT 'src_products', count(*) FROM src_products
+UNION ALL SELECT 'src_orders', count(*) FROM src_orders
+UNION ALL SELECT 'src_order_items', count(*) FROM src_order_items
+UNION ALL SELECT 'order_extracts', count(*) FROM order_extracts
+"""
+
+WATERMARK_ADVANCE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS batch_rows,
+       coalesce(max(order_ts), TIMESTAMP '2026-10-01 00:00:00') AS new_cursor
+FROM src_orders WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
+"""
+
+SOURCE_FULL_SCAN_SQL = "SELECT order_id, product_id, qty, item_price FROM src_order_items"
+
+SOURCE_INCREMENTAL_SCAN_SQL = """
+SELECT order_id, customer_id, order_ts, status FROM src_orders
+WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
+"""

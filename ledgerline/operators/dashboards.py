@@ -84,3 +84,49 @@ SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status
 BI_ORDERS_BY_STATUS_SQL = """
 SELECT status, CAST(count(*) AS BIGINT) AS order_count FROM src_orders GROUP BY status
 """
+
+
+def _sales_daily_sql() -> str:
+    from ledgerline.operators.marts import DM_SALES_DAILY_SQL
+
+    return DM_SALES_DAILY_SQL.replace("ORDER BY 1", "")
+
+
+def _by_category_sql() -> str:
+    from ledgerline.operators.marts import DM_SALES_BY_CATEGORY_SQL
+
+    return DM_SALES_BY_CATEGORY_SQL.split("ORDER BY")[0]
+
+
+def _customers_sql() -> str:
+    from ledgerline.operators.marts import DM_CUSTOMERS_ORDERS_SQL
+
+    return DM_CUSTOMERS_ORDERS_SQL
+
+
+BI_REVENUE_TREND_SQL = f"""
+SELECT date, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue
+FROM ({_sales_daily_sql()}) GROUP BY date ORDER BY date
+"""
+
+BI_REVENUE_TREND_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS date,
+       CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue
+FROM ({_sales_daily_sql()}) GROUP BY 1 ORDER BY 1
+"""
+
+BI_TOP_CATEGORIES_SQL = f"""
+SELECT category, CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue
+FROM ({_by_category_sql()}) GROUP BY category ORDER BY total_revenue DESC, category NULLS LAST
+"""
+
+BI_CUSTOMER_INSIGHTS_SQL = f"""
+SELECT full_name, total_orders, total_spend FROM ({_customers_sql()})
+ORDER BY total_spend DESC, customer_id
+"""
+
+TOP_SPENDERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, full_name, total_spend
+FROM ({_customers_sql()}) ORDER BY total_spend DESC, customer_id LIMIT 100
+"""

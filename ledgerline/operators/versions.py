@@ -80,3 +80,7 @@ SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) AS rn
   FROM order_extracts) WHERE rn = 1
 """
+
+RAW_CONFORM_TYPES_SQL = """
+SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM src_orders
+"""

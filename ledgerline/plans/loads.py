@@ -307,3 +307,36 @@ def table_counts(store: TableStore, names: list[str], label: str = "table_name")
                                T.StructField("row_count", T.LongType())])
         return store.spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)
+
+
+FULL_REFRESH_CUSTOMERS_SQL = """
+SELECT customer_id, full_name, email, date_trunc('second', created_at) AS created_at FROM src_customers
+"""
+
+FULL_REFRESH_PRODUCTS_SQL = "SELECT product_id, name, category, price FROM src_products"
+
+FULL_REFRESH_ORDER_ITEMS_SQL = "SELECT order_id, product_id, qty, item_price FROM src_order_items"
+
+INCREMENTAL_LOAD_ORDERS_SQL = """
+SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status
+FROM src_orders WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
+"""
+
+MERGE_ORDERS_SQL = """
+SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, extracted_at DESC) AS rn
+  FROM order_extracts) WHERE rn = 1
+"""
+
+RAW_SORTED_WRITE_SQL = """
+SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status,
+       strftime(order_ts, '%Y-%m') AS order_month
+FROM src_orders
+"""
+
+LOAD_IF_EMPTY_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM src_customers
+UNION ALL SELECT 'products', count(*) FROM src_products
+UNION ALL SELECT 'orders', count(*) FROM src_orders
+UNION ALL SELECT 'order_items', count(*) FROM src_order_items
+"""
