@@ -417,3 +417,60 @@ SOURCE_INCREMENTAL_SCAN_SQL = """
 SELECT order_id, customer_id, order_ts, status FROM src_orders
 WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
 """
+
+
+# -- streams over the extract feed ---------------------------------------
+def _stream_paths(spark: SparkSession, source_dir: str, warehouse: str | None):
+    from ledgerline.sources.tables import source_path
+
+    root = warehouse or fresh_dir(spark, "stream")
+    return source_path(source_dir, "order_extracts"), root, f"{root}/_checkpoint"
+
+
+def stream_incremental_orders(spark: SparkSession, source_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.ingest import ingest_order_files
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    return ingest_order_files(spark, landing, f"{root}/raw_orders", checkpoint)
+
+
+def stream_dedup_extracts(spark: SparkSession, source_dir: str,
+                          warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.dedup import dedup_extract_files
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    return dedup_extract_files(spark, landing, f"{root}/order_extracts_once", checkpoint)
+
+
+def stream_latest_order_status(spark: SparkSession, source_dir: str,
+                               warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.latest import latest_order_status
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    return latest_order_status(spark, landing, root, checkpoint)
+
+
+def stream_orders_by_status(spark: SparkSession, source_dir: str,
+                            warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.latest import orders_by_status
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    return orders_by_status(spark, landing, root, checkpoint)
+
+
+def stream_sales_daily(spark: SparkSession, source_dir: str,
+                       warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.latest import sales_daily
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    items = read_sources(spark, source_dir).order_items
+    return sales_daily(spark, landing, items, root, checkpoint)
+
+
+def stream_late_arrivals(spark: SparkSession, source_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    from ledgerline.streaming.late import late_arrivals
+
+    landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
+    return late_arrivals(spark, landing, root, checkpoint)

@@ -157,29 +157,6 @@ def _months_between(start: dt.date, end: dt.date) -> list[str]:
     return months
 
 
-def rewrite_months(store: TableStore, new_rows: DataFrame, months: list[str]) -> None:
-    """Replace the given month partitions of raw orders with ``new_rows``.
-
-    ``new_rows`` is staged first, since it is usually computed from the very
-    partitions it replaces. Months with rows are swapped in one dynamic
-    partition overwrite; a touched month left without rows is overwritten
-    with an empty file set.
-    """
-    spark = store.spark
-    rows = new_rows.select(*schemas.ORDERS.fieldNames()).withColumn(
-        "order_month", month_text("order_ts"))
-    staged_path, staged = _stage(store, rows.repartition("order_month")
-                                 .sortWithinPartitions("order_ts", "order_id"),
-                                 "month-rewrite", schemas.RAW_ORDERS_PARTITIONED, "order_month")
-    present = {r[0] for r in staged.select("order_month").distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month").parquet(store.raw_orders_dir))
-    for month in sorted(set(months) - present):
-        empty = spark.createDataFrame([], schemas.ORDERS).coalesce(1)
-        empty.write.mode("overwrite").parquet(f"{store.raw_orders_dir}/order_month={month}")
-    fs.delete_own(spark, staged_path)
-
-
 def backfill_date_range(store: TableStore, source_orders: DataFrame,
                         start_date: dt.date | str | None,
                         end_date: dt.date | str | None) -> DataFrame:
@@ -201,30 +178,10 @@ def backfill_date_range(store: TableStore, source_orders: DataFrame,
     current = store.raw_orders(with_month=True).where(F.col("order_month").isin(months))
     kept = current.where(~in_range).drop("order_month")
     fresh = conform_orders(source_orders.where(in_range))
-    rewrite_months(store, kept.unionByName(fresh), months)
+    store.raw_orders_table.rewrite_months(kept.unionByName(fresh), months)
     return store.raw_orders()
 
 
-def upsert_orders(store: TableStore, rows: DataFrame) -> None:
-    """Replace raw rows by order_id with ``rows`` (one per order), or insert them.
-
-    Only the months holding either the new rows or the rows they replace are
-    rewritten.
-    """
-    rows = conform_orders(rows).withColumn("order_month", month_text("order_ts"))
-    keys_path, keyed = _stage(store, rows, "upsert-rows", schemas.RAW_ORDERS_PARTITIONED)
-    raw = store.raw_orders(with_month=True)
-    ids = keyed.select("order_id")
-    if fits_broadcast(ids):
-        ids = F.broadcast(ids)
-    old_months = raw.join(ids, "order_id", "left_semi").select("order_month")
-    months = sorted(r[0] for r in keyed.select("order_month").union(old_months).distinct().collect())
-    kept = (raw.where(F.col("order_month").isin(months))
-            .join(keyed.select("order_id"), "order_id", "left_anti"))
-    rewrite_months(store, kept.drop("order_month").unionByName(keyed.drop("order_month")), months)
-    fs.delete_own(store.spark, keys_path)
-
-
 def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
     """Upsert every not-yet-applied extract batch into raw orders by order_id.
 
@@ -244,7 +201,9 @@ def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
     latest = (staged.groupBy("order_id")
               .agg(F.max_by(F.struct("customer_id", "order_ts", "status"), rank).alias("r"))
               .select("order_id", "r.*"))
-    upsert_orders(store, latest)
+    raw = store.raw_orders_table
+    raw.upsert(conform_orders(latest))
+    raw.remove_scratch()
     store.publish("orders_merge_log", log.unionByName(batches).coalesce(1))
     fs.delete_own(store.spark, staged_path)
     return store.raw_orders()

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
-from ledgerline.functions import EPOCH, month_text, ts_literal
+from ledgerline.functions import EPOCH, ts_literal
 from ledgerline.plans import fs
+from ledgerline.plans.partitions import MonthPartitionedTable
 
 SUCCESS = "_SUCCESS"
 
@@ -82,24 +83,20 @@ class TableStore:
     def raw_orders_dir(self) -> str:
         return posixpath.join(self.root, "raw_orders")
 
+    @property
+    def raw_orders_table(self) -> MonthPartitionedTable:
+        return MonthPartitionedTable(self.spark, self.raw_orders_dir, schemas.ORDERS,
+                                     posixpath.join(self.root, "_scratch"))
+
     def create_raw_orders_if_absent(self) -> None:
-        if not fs.exists(self.spark, self.raw_orders_dir):
-            self.spark.createDataFrame([], schemas.RAW_ORDERS_PARTITIONED).write.partitionBy(
-                "order_month").mode("errorifexists").parquet(self.raw_orders_dir)
+        self.raw_orders_table.create_if_absent()
 
     def raw_orders(self, with_month: bool = False) -> DataFrame:
-        self.create_raw_orders_if_absent()
-        df = self.spark.read.schema(schemas.RAW_ORDERS_PARTITIONED).parquet(self.raw_orders_dir)
-        return df if with_month else df.drop("order_month")
+        return self.raw_orders_table.read(with_month)
 
     def append_raw_orders(self, rows: DataFrame) -> None:
         """Append conformed order rows; existing files are never touched."""
-        self.create_raw_orders_if_absent()
-        (rows.select(*schemas.ORDERS.fieldNames())
-         .withColumn("order_month", month_text("order_ts"))
-         .repartition("order_month")
-         .sortWithinPartitions("order_ts", "order_id")
-         .write.mode("append").partitionBy("order_month").parquet(self.raw_orders_dir))
+        self.raw_orders_table.append(rows)
 
     def scratch_dir(self, label: str) -> str:
         return posixpath.join(self.root, "_scratch", f"{label}-{uuid.uuid4().hex[:12]}")

@@ -7,6 +7,7 @@ import pytest
 from ledgerline import jobs
 from ledgerline.operators import cursor, dashboards, joins, marts, quality, staging, versions
 from ledgerline.plans import loads
+from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = {
@@ -58,9 +59,15 @@ CASES = {
     "load_if_empty": loads.LOAD_IF_EMPTY_SQL,
     "materialize_view": staging.STG_CUSTOMERS_SQL,
     "materialize_table": marts.DM_SALES_DAILY_SQL,
+    "stream_incremental_orders": ingest.STREAM_INCREMENTAL_ORDERS_SQL,
+    "stream_dedup_extracts": dedup.STREAM_DEDUP_EXTRACTS_SQL,
+    "stream_latest_order_status": latest.STREAM_LATEST_ORDER_STATUS_SQL,
+    "stream_orders_by_status": latest.STREAM_ORDERS_BY_STATUS_SQL,
+    "stream_sales_daily": latest.STREAM_SALES_DAILY_SQL,
+    "stream_late_arrivals": late.STREAM_LATE_ARRIVALS_SQL,
 }
 
-ORDERED = {"dm_sales_daily", "bi_revenue_trend", "bi_revenue_trend_monthly",
+ORDERED = {"stream_sales_daily", "dm_sales_daily", "bi_revenue_trend", "bi_revenue_trend_monthly",
            "bi_top_categories", "top_spenders", "dm_sales_by_category"}
 
 
