@@ -275,3 +275,101 @@ SELECT clean AS email, CAST(count(*) AS BIGINT) AS n_customers,
        CAST(count(DISTINCT email) AS BIGINT) AS n_raw_values
 FROM c WHERE clean <> '' GROUP BY clean HAVING count(*) >= 2
 """
+
+
+# -- DuckDB statements for the two reports -------------------------------
+def _sql_failures(relation: str, column: str, test: str, parent: tuple[str, str] | None = None) -> str:
+    if test == "unique":
+        return (f"(SELECT count(*) FROM (SELECT {column} FROM {relation} WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING count(*) > 1))")
+    if test == "not_null":
+        return f"(SELECT count(*) FROM {relation} WHERE {column} IS NULL)"
+    if test == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in ACCEPTED_STATUSES)
+        return (f"(SELECT count(DISTINCT {column}) FROM {relation} WHERE {column} IS NOT NULL "
+                f"AND {column} NOT IN ({values}))")
+    if test == "relationships":
+        p_rel, p_col = parent
+        return (f"(SELECT count(*) FROM {relation} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {p_rel} p WHERE p.{p_col} = c.{column}))")
+    raise ValueError(test)
+
+
+def _sql_report(label: str, tests: list[tuple]) -> str:
+    parts = []
+    for name, relation, column, test, *extra in tests:
+        failures = extra[0] if test == "range" else _sql_failures(
+            relation, column, test, extra[0] if extra else None)
+        parts.append(f"SELECT '{name}' AS {label}, '{column}' AS column_name, '{test}' AS test, "
+                     f"CAST({failures} AS BIGINT) AS failures")
+    return " UNION ALL ".join(parts)
+
+
+def _suite_sql() -> str:
+    from ledgerline.operators import marts, staging
+
+    models = {
+        "stg_customers": staging.STG_CUSTOMERS_SQL, "stg_products": staging.STG_PRODUCTS_SQL,
+        "stg_orders": staging.STG_ORDERS_SQL, "stg_order_items": staging.STG_ORDER_ITEMS_SQL,
+        "dm_sales_daily": marts.DM_SALES_DAILY_SQL.replace("ORDER BY 1", ""),
+        "dm_sales_by_category": marts.DM_SALES_BY_CATEGORY_SQL.split("ORDER BY")[0],
+        "dm_customers_orders": marts.DM_CUSTOMERS_ORDERS_SQL,
+    }
+    ctes = ",\n".join(f"m_{n} AS ({sql})" for n, sql in models.items())
+    tests = [
+        ("stg_customers", "m_stg_customers", "customer_id", "unique"),
+        ("stg_customers", "m_stg_customers", "customer_id", "not_null"),
+        ("stg_customers", "m_stg_customers", "email", "not_null"),
+        ("stg_products", "m_stg_products", "product_id", "unique"),
+        ("stg_products", "m_stg_products", "product_id", "not_null"),
+        ("stg_orders", "m_stg_orders", "order_id", "unique"),
+        ("stg_orders", "m_stg_orders", "order_id", "not_null"),
+        ("stg_orders", "m_stg_orders", "status", "accepted_values"),
+        ("stg_order_items", "m_stg_order_items", "order_id", "not_null"),
+        ("stg_order_items", "m_stg_order_items", "order_id", "relationships",
+         ("m_stg_orders", "order_id")),
+        ("dm_sales_daily", "m_dm_sales_daily", "date", "unique"),
+        ("dm_sales_daily", "m_dm_sales_daily", "date", "not_null"),
+        ("dm_sales_daily", "m_dm_sales_daily", "total_revenue", "not_null"),
+        ("dm_sales_by_category", "m_dm_sales_by_category", "category", "unique"),
+        ("dm_sales_by_category", "m_dm_sales_by_category", "category", "not_null"),
+        ("dm_customers_orders", "m_dm_customers_orders", "customer_id", "unique"),
+        ("dm_customers_orders", "m_dm_customers_orders", "customer_id", "not_null"),
+    ]
+    return (f"WITH {ctes}\nSELECT *, failures = 0 AS passed FROM ("
+            f"{_sql_report('model', tests)})")
+
+
+def _constraints_sql() -> str:
+    columns = {
+        "customers": ["customer_id", "full_name", "email", "created_at"],
+        "products": ["product_id", "name", "category", "price"],
+        "orders": ["order_id", "customer_id", "order_ts", "status"],
+        "order_items": ["order_id", "product_id", "qty", "item_price"],
+    }
+    tests = [
+        ("customers", "src_customers", "customer_id", "unique"),
+        ("customers", "src_customers", "email", "unique"),
+        ("products", "src_products", "product_id", "unique"),
+        ("orders", "src_orders", "order_id", "unique"),
+    ]
+    for table, cols in columns.items():
+        tests += [(table, f"src_{table}", c, "not_null") for c in cols]
+    tests += [
+        ("orders", "src_orders", "customer_id", "relationships", ("src_customers", "customer_id")),
+        ("order_items", "src_order_items", "order_id", "relationships", ("src_orders", "order_id")),
+        ("order_items", "src_order_items", "product_id", "relationships",
+         ("src_products", "product_id")),
+        ("orders", "src_orders", "status", "accepted_values"),
+        ("products", "src_products", "price", "range",
+         "(SELECT count(*) FROM src_products WHERE price < 0)"),
+        ("order_items", "src_order_items", "qty", "range",
+         "(SELECT count(*) FROM src_order_items WHERE qty <= 0)"),
+        ("order_items", "src_order_items", "item_price", "range",
+         "(SELECT count(*) FROM src_order_items WHERE item_price < 0)"),
+    ]
+    return f"SELECT *, failures = 0 AS passed FROM ({_sql_report('table_name', tests)})"
+
+
+DQ_SUITE_SQL = _suite_sql()
+DQ_SOURCE_CONSTRAINTS_SQL = _constraints_sql()

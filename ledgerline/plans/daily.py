@@ -71,3 +71,25 @@ def published_counts(store: TableStore) -> DataFrame:
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _daily_run_sql() -> str:
+    from ledgerline.operators import marts, quality
+
+    raw = [("raw_customers", "src_customers"), ("raw_products", "src_products"),
+           ("raw_order_items", "src_order_items"), ("raw_orders", "src_orders")]
+    parts = [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {s}"
+             for t, s in raw]
+    mart_sql = {
+        "dm_sales_daily": marts.DM_SALES_DAILY_SQL.replace("ORDER BY 1", ""),
+        "dm_sales_by_category": marts.DM_SALES_BY_CATEGORY_SQL.split("ORDER BY")[0],
+        "dm_customers_orders": marts.DM_CUSTOMERS_ORDERS_SQL,
+    }
+    gate = f"(SELECT passed FROM ({quality.DQ_EMAIL_GATE_SQL}))"
+    parts += [f"SELECT '{n}', CAST(count(*) AS BIGINT) FROM ({sql}) WHERE {gate}"
+              for n, sql in mart_sql.items()]
+    body = " UNION ALL ".join(parts)
+    return f"SELECT * FROM ({body}) WHERE table_name LIKE 'raw_%' OR {gate}"
+
+
+DAILY_RUN_SQL = _daily_run_sql()

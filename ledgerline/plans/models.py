@@ -82,3 +82,21 @@ def materialize_sales_daily(store: TableStore) -> DataFrame:
     return publish_mart(store, "dm_sales_daily",
                         marts.sales_daily(views["stg_orders"], views["stg_order_items"]))
 
+
+
+def _build_marts_sql() -> str:
+    from ledgerline.operators import marts, staging
+
+    models = {
+        "stg_customers": staging.STG_CUSTOMERS_SQL, "stg_products": staging.STG_PRODUCTS_SQL,
+        "stg_orders": staging.STG_ORDERS_SQL, "stg_order_items": staging.STG_ORDER_ITEMS_SQL,
+        "dm_sales_daily": marts.DM_SALES_DAILY_SQL.replace("ORDER BY 1", ""),
+        "dm_sales_by_category": marts.DM_SALES_BY_CATEGORY_SQL.split("ORDER BY")[0],
+        "dm_customers_orders": marts.DM_CUSTOMERS_ORDERS_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS model, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+        for n, sql in models.items())
+
+
+BUILD_MARTS_SQL = _build_marts_sql()

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.operators import cursor, dashboards, joins, marts, quality, staging, versions
-from ledgerline.plans import loads
+from ledgerline.plans import daily, loads, models
 from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
 
@@ -59,6 +59,10 @@ CASES = {
     "load_if_empty": loads.LOAD_IF_EMPTY_SQL,
     "materialize_view": staging.STG_CUSTOMERS_SQL,
     "materialize_table": marts.DM_SALES_DAILY_SQL,
+    "dq_suite": quality.DQ_SUITE_SQL,
+    "dq_source_constraints": quality.DQ_SOURCE_CONSTRAINTS_SQL,
+    "build_marts": models.BUILD_MARTS_SQL,
+    "daily_run": daily.DAILY_RUN_SQL,
     "stream_incremental_orders": ingest.STREAM_INCREMENTAL_ORDERS_SQL,
     "stream_dedup_extracts": dedup.STREAM_DEDUP_EXTRACTS_SQL,
     "stream_latest_order_status": latest.STREAM_LATEST_ORDER_STATUS_SQL,
