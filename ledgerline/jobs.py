@@ -28,7 +28,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import daily, loads, models
 from ledgerline.plans.store import TableStore
-from ledgerline.session import fresh_dir
+from ledgerline.session import fresh_dir, stage_table
 from ledgerline.sources import read_sources
 from ledgerline.sources.tables import read_source, source_path
 
@@ -222,7 +222,10 @@ def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = False) -> Dat
         "stg_orders": staging.stg_orders(s.orders),
         "stg_order_items": staging.stg_order_items(s.order_items),
     }
-    built = {**stg, **models.compute_marts(stg)}
+    # The marts are small and each feeds several tests: compute them once and
+    # keep them in the shared folder, as the daily job publishes them.
+    marts_once = {n: stage_table(df, n) for n, df in models.compute_marts(stg).items()}
+    built = {**stg, **marts_once}
     report = quality.data_tests(*[built[m] for m in models.STAGING_MODELS + models.MART_MODELS])
     if enforce:
         quality.assert_tests_passed(report)

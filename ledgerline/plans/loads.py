@@ -189,8 +189,11 @@ def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
     ids are logged after the rewrite, so reapplying a batch changes nothing.
     """
     log = store.read("orders_merge_log", MERGE_LOG)
-    pending = extracts.join(F.broadcast(log), "batch_id", "left_anti") if store.exists(
-        "orders_merge_log") else extracts
+    if store.exists("orders_merge_log"):
+        applied = F.broadcast(log) if fits_broadcast(log) else log
+        pending = extracts.join(applied, "batch_id", "left_anti")
+    else:
+        pending = extracts
     staged_path, staged = _stage(store, pending.select(*schemas.ORDER_EXTRACTS.fieldNames()),
                                  "merge-batches", schemas.ORDER_EXTRACTS)
     batches = staged.select("batch_id").distinct()

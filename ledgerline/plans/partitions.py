@@ -48,9 +48,14 @@ class MonthPartitionedTable:
         return rows.select(*self.schema.fieldNames()).withColumn(MONTH, month_text("order_ts"))
 
     def append(self, rows: DataFrame) -> None:
+        """Add files for ``rows``; existing files are not touched.
+
+        Rows are not shuffled by month (a month can be most of a batch, and
+        one task per month would not scale); each task sorts its own rows by
+        month and time and writes one file per month it holds.
+        """
         self.create_if_absent()
-        (self._with_month(rows).repartition(MONTH)
-         .sortWithinPartitions("order_ts", *[c for c in ("order_id",) if c in self.schema.fieldNames()])
+        (self._with_month(rows).sortWithinPartitions(MONTH, "order_ts")
          .write.mode("append").partitionBy(MONTH).parquet(self.path))
 
     def _scratch(self, label: str) -> str:
@@ -68,7 +73,7 @@ class MonthPartitionedTable:
     def rewrite_months(self, new_rows: DataFrame, months: list[str]) -> None:
         """Replace the listed months with ``new_rows`` (which must lie in them)."""
         self.create_if_absent()
-        rows = self._with_month(new_rows).repartition(MONTH).sortWithinPartitions("order_ts")
+        rows = self._with_month(new_rows).sortWithinPartitions(MONTH, "order_ts")
         staged_path, staged = self.stage(rows, "month-rewrite", self.full_schema, MONTH)
         present = {r[0] for r in staged.select(MONTH).distinct().collect()}
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

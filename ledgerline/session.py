@@ -13,9 +13,15 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+# Broadcasts happen only where a size is known: explicit broadcasts after a
+# bounded row count, and adaptive execution's conversion of a join whose
+# side measured small at runtime. Planner estimates from file sizes (which
+# compressed Parquet understates) never pick a broadcast on their own.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,3 +64,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root."""
     return posixpath.join(shared_root(spark), "ledgerline", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once and keeps its rows in Parquet, so lost executors never force a
+    recomputation of what came before.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -37,7 +37,7 @@ def dedup_extract_files(spark: SparkSession, landing: str, target: str, checkpoi
             return
         seen = _read_target(spark, target).where(F.col(DAY).isin(days)).select(*KEY)
         fresh = rows.join(seen, KEY, "left_anti")
-        (fresh.select(*TARGET_SCHEMA.fieldNames()).repartition(DAY)
+        (fresh.select(*TARGET_SCHEMA.fieldNames()).sortWithinPartitions(DAY)
          .write.mode("append").partitionBy(DAY).parquet(target))
 
     _read_target(spark, target)
