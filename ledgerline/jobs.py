@@ -106,19 +106,46 @@ def watermark_advance(spark: SparkSession, source_dir: str,
 
 
 # -- marts and dashboards ------------------------------------------------
-def dm_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = read_sources(spark, source_dir)
-    return marts.sales_daily(s.orders, s.order_items)
+# Row order of each mart as read back; a stored table promises no order.
+MART_READ_ORDER = {
+    "dm_sales_daily": [("date", "asc")],
+    "dm_sales_by_category": [("total_revenue", "desc"), ("category", "asc_nulls_last")],
+    "dm_customers_orders": [("customer_id", "asc")],
+}
 
 
-def dm_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def _compute_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     s = read_sources(spark, source_dir)
-    return marts.sales_by_category(s.orders, s.order_items, s.products)
+    if name == "dm_sales_daily":
+        return marts.sales_daily(s.orders, s.order_items)
+    if name == "dm_sales_by_category":
+        return marts.sales_by_category(s.orders, s.order_items, s.products)
+    return marts.customers_orders(s.customers, s.orders, s.order_items)
 
 
-def dm_customers_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = read_sources(spark, source_dir)
-    return marts.customers_orders(s.customers, s.orders, s.order_items)
+def _published_mart(spark: SparkSession, source_dir: str, name: str,
+                    warehouse: str | None) -> DataFrame:
+    """Compute a mart, publish it as a new table version, and read it back."""
+    store = _store(spark, warehouse)
+    published = models.publish_mart(store, name, _compute_mart(spark, source_dir, name))
+    return published.orderBy(*[getattr(F.col(c), way)() for c, way in MART_READ_ORDER[name]])
+
+
+def dm_sales_daily(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Paid orders with lines and their revenue per day, published as a table."""
+    return _published_mart(spark, source_dir, "dm_sales_daily", warehouse)
+
+
+def dm_sales_by_category(spark: SparkSession, source_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    """Paid units and revenue per trimmed category, published as a table."""
+    return _published_mart(spark, source_dir, "dm_sales_by_category", warehouse)
+
+
+def dm_customers_orders(spark: SparkSession, source_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    """Every customer with paid-order count, spend and times, published as a table."""
+    return _published_mart(spark, source_dir, "dm_customers_orders", warehouse)
 
 
 def dm_customers_orders_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,11 +154,10 @@ def dm_customers_orders_nulls(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = read_sources(spark, source_dir)
     return marts.revenue_reconciliation(
-        marts.sales_daily(s.orders, s.order_items),
-        marts.sales_by_category(s.orders, s.order_items, s.products),
-        marts.customers_orders(s.customers, s.orders, s.order_items),
+        _compute_mart(spark, source_dir, "dm_sales_daily"),
+        _compute_mart(spark, source_dir, "dm_sales_by_category"),
+        _compute_mart(spark, source_dir, "dm_customers_orders"),
     )
 
 
@@ -213,6 +239,16 @@ def dq_email_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.email_collisions(read_sources(spark, source_dir).customers)
 
 
+def paid_orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return quality.paid_orders_without_lines(s.orders, s.order_items)
+
+
+def orders_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return quality.orders_before_signup(s.customers, s.orders)
+
+
 def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
     """The seventeen data tests on staging and marts built from the sources."""
     s = read_sources(spark, source_dir)

@@ -373,3 +373,43 @@ def _constraints_sql() -> str:
 
 DQ_SUITE_SQL = _suite_sql()
 DQ_SOURCE_CONSTRAINTS_SQL = _constraints_sql()
+
+
+# -- audits that explain differences between marts ----------------------
+def paid_orders_without_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Paid orders with no order line.
+
+    The customer mart counts them and the daily mart does not, so they are
+    exactly the gap between the two marts' order counts.
+    """
+    from ledgerline.operators.staging import paid_orders
+
+    return paid_orders(orders).join(items.select("order_id"), "order_id", "left_anti")
+
+
+def orders_before_signup(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders whose time precedes their customer's account creation.
+
+    Customers are a dimension: they are broadcast when a bounded count proves
+    them small, and joined with salting otherwise, since one wholesale
+    customer can hold a large share of all orders.
+    """
+    from ledgerline.operators.joins import join_dimension
+
+    accounts = customers.select("customer_id", "created_at").where(F.col("customer_id").isNotNull())
+    return (join_dimension(orders.select("order_id", "customer_id", "order_ts"), accounts,
+                           "customer_id")
+            .where(F.col("order_ts") < F.col("created_at"))
+            .select("order_id", "customer_id", "order_ts", "created_at"))
+
+
+PAID_ORDERS_WITHOUT_LINES_SQL = """
+SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM src_orders o
+WHERE status = 'paid' AND NOT EXISTS (SELECT 1 FROM src_order_items i WHERE i.order_id = o.order_id)
+"""
+
+ORDERS_BEFORE_SIGNUP_SQL = """
+SELECT o.order_id, o.customer_id, o.order_ts, c.created_at
+FROM src_orders o JOIN src_customers c ON o.customer_id = c.customer_id
+WHERE o.order_ts < c.created_at
+"""

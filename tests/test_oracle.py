@@ -59,6 +59,8 @@ CASES = {
     "load_if_empty": loads.LOAD_IF_EMPTY_SQL,
     "materialize_view": staging.STG_CUSTOMERS_SQL,
     "materialize_table": marts.DM_SALES_DAILY_SQL,
+    "paid_orders_without_lines": quality.PAID_ORDERS_WITHOUT_LINES_SQL,
+    "orders_before_signup": quality.ORDERS_BEFORE_SIGNUP_SQL,
     "dq_suite": quality.DQ_SUITE_SQL,
     "dq_source_constraints": quality.DQ_SOURCE_CONSTRAINTS_SQL,
     "build_marts": models.BUILD_MARTS_SQL,
