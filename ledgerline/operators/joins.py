@@ -1,9 +1,12 @@
 """Joins of order lines with their orders and products.
 
 Dimension joins broadcast the dimension only after a bounded row count proves
-it small; beyond the bound they fall back to a salted shuffle join, so a hot
-key (one product on a third of all lines) is spread over many tasks instead
-of landing in one.
+it small. Beyond the bound they split off hot keys: the few keys that each
+hold more than a set share of the fact rows (at most ``1 / share`` of them
+can) are joined against just their own dimension rows, broadcast; every
+other key takes an ordinary shuffle join. A product on a third of all lines
+therefore never lands in a single task, and the large dimension is shuffled
+once rather than copied.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from ledgerline.operators.staging import stg_products
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Number of salt values a hot key is spread over in the shuffle fallback.
-DEFAULT_SALT_BUCKETS = 32
+# A key holding more than this share of the fact rows is joined on its own.
+DEFAULT_HOT_SHARE = 0.01
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -29,29 +32,40 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Shuffle join that splits each key of ``fact`` over ``buckets`` tasks.
+def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+    """Keys holding more than ``share`` of the rows of ``fact``.
 
-    Each fact row gets a salt from a hash of its own values (deterministic,
-    so a retried task sees the same salt), and every dimension row is copied
-    once per salt. Each fact row still meets its dimension row exactly once.
+    Counting per key combines partially before its shuffle, and at most
+    ``1 / share`` keys can pass, so only a short list reaches the driver.
     """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = fact.count()
+    top = counts.orderBy(F.desc("n")).limit(int(1 / share)).collect()
+    return [r[key] for r in top if r["n"] > share * total]
+
+
+def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Join with hot keys broadcast on their own and the rest shuffled."""
     if how not in ("inner", "left"):
-        raise ValueError("salted_join keeps fact rows on the left: use inner or left")
-    salt = F.pmod(F.xxhash64(*fact.columns), F.lit(buckets)).cast("int")
-    salted_fact = fact.withColumn("_salt", salt)
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+        raise ValueError("split_hot_join keeps fact rows on the left: use inner or left")
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    cold = ~is_hot | F.col(key).isNull()
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = fact.where(cold).join(dim.where(cold), key, how)
+    return hot_part.unionByName(cold_part)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                   hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Join a large fact table to a dimension keyed by ``key``."""
     if fits_broadcast(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), key, how)
-    return salted_join(fact, dim, key, how, salt_buckets)
+    return split_hot_join(fact, dim, key, how, hot_share)
 
 
 def join_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

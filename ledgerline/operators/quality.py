@@ -391,8 +391,8 @@ def orders_before_signup(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders whose time precedes their customer's account creation.
 
     Customers are a dimension: they are broadcast when a bounded count proves
-    them small, and joined with salting otherwise, since one wholesale
-    customer can hold a large share of all orders.
+    them small; otherwise hot customers (one wholesale account can hold a
+    large share of all orders) are split off and joined on their own.
     """
     from ledgerline.operators.joins import join_dimension
 

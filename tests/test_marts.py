@@ -48,10 +48,24 @@ def test_sales_by_category(spark):
     assert got == [("Toys", 4, D("389.96")), ("Books", 5, D("50.00"))]
 
 
-def test_sales_by_category_salted_path_agrees(spark):
+def test_sales_by_category_hot_key_path_agrees(spark):
     c, p, o, i = fixtures.frames(spark)
-    forced = marts.sales_by_category(o, i, p, max_broadcast_rows=1, salt_buckets=3)
-    assert [tuple(r) for r in forced.collect()] == [("Toys", 4, D("389.96")), ("Books", 5, D("50.00"))]
+    want = [("Toys", 4, D("389.96")), ("Books", 5, D("50.00"))]
+    for share in (0.2, 0.99):
+        forced = marts.sales_by_category(o, i, p, max_broadcast_rows=1, hot_share=share)
+        assert [tuple(r) for r in forced.collect()] == want
+
+
+def test_hot_keys_are_split_off(spark):
+    from ledgerline.operators.joins import hot_keys, split_hot_join
+
+    fact = spark.createDataFrame([(7, k) for k in range(90)] + [(k, k) for k in range(10)] + [(None, 0)],
+                                 "product_id bigint, x bigint")
+    dim = spark.createDataFrame([(k, f"p{k}") for k in range(10)], "product_id bigint, name string")
+    assert hot_keys(fact, "product_id", 0.1) == [7]
+    joined = split_hot_join(fact, dim, "product_id", "left", 0.1)
+    assert joined.count() == 101
+    assert joined.where("product_id = 7 and name = 'p7'").count() == 91
 
 
 def test_customers_orders_defaults_and_nulls(spark):
