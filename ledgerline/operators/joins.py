@@ -32,16 +32,27 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
+# Rows looked at when searching a large fact table for hot keys.
+HOT_KEY_SAMPLE_ROWS = 200_000
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
+             sample_rows: int = HOT_KEY_SAMPLE_ROWS) -> list:
     """Keys holding more than ``share`` of the rows of ``fact``.
 
-    Counting per key combines partially before its shuffle, and at most
-    ``1 / share`` keys can pass, so only a short list reaches the driver.
+    A large table is searched through a sample of about ``sample_rows`` rows,
+    with the bar halved so a hot key is not missed; a key found by mistake is
+    only joined by broadcast, which is still correct. At most ``2 / share``
+    keys are returned, so only a short list reaches the driver.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = fact.count()
-    top = counts.orderBy(F.desc("n")).limit(int(1 / share)).collect()
-    return [r[key] for r in top if r["n"] > share * total]
+    rows, bar = fact, share * total
+    if total > sample_rows:
+        fraction = sample_rows / total
+        rows, bar = fact.sample(fraction=fraction, seed=17), share * sample_rows / 2
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.desc("n")).limit(int(2 / share)).collect()
+    return [r[key] for r in top if r["n"] > bar]
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
