@@ -396,11 +396,7 @@ def materialize_view(spark: SparkSession, source_dir: str,
 
 def _load_raw(store: TableStore, source_dir: str) -> None:
     s = read_sources(store.spark, source_dir)
-    daily.create_raw_tables(store)
-    loads.full_refresh(store, "raw_customers", s.customers, schemas.CUSTOMERS, ["customer_id"])
-    loads.full_refresh(store, "raw_products", s.products, schemas.PRODUCTS, ["product_id"])
-    loads.full_refresh(store, "raw_order_items", s.order_items, schemas.ORDER_ITEMS, ["order_id"])
-    loads.incremental_load_orders(store, s.orders)
+    daily.load_raw_tables(store, s.customers, s.products, s.orders, s.order_items)
 
 
 def materialize_table(spark: SparkSession, source_dir: str,

@@ -12,6 +12,8 @@ Steps run in order and a failed step stops every later one:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,21 +34,47 @@ class DailyResult:
 
 
 def create_raw_tables(store: TableStore) -> None:
-    store.create_if_absent("raw_customers", schemas.CUSTOMERS)
-    store.create_if_absent("raw_products", schemas.PRODUCTS)
-    store.create_if_absent("raw_order_items", schemas.ORDER_ITEMS)
-    store.create_raw_orders_if_absent()
+    run_together(
+        lambda: store.create_if_absent("raw_customers", schemas.CUSTOMERS),
+        lambda: store.create_if_absent("raw_products", schemas.PRODUCTS),
+        lambda: store.create_if_absent("raw_order_items", schemas.ORDER_ITEMS),
+        store.create_raw_orders_if_absent,
+    )
+
+
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs from parallel driver threads; re-raise failures.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small loads share the cluster instead of queueing behind each other.
+    Every step is waited for before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
+def load_raw_tables(store: TableStore, customers: DataFrame, products: DataFrame,
+                    orders: DataFrame, order_items: DataFrame) -> None:
+    """The four loads, side by side: three full refreshes and the order increment."""
+    create_raw_tables(store)
+    run_together(
+        lambda: loads.full_refresh(store, "raw_customers", customers, schemas.CUSTOMERS,
+                                   ["customer_id"]),
+        lambda: loads.full_refresh(store, "raw_products", products, schemas.PRODUCTS,
+                                   ["product_id"]),
+        lambda: loads.full_refresh(store, "raw_order_items", order_items, schemas.ORDER_ITEMS,
+                                   ["order_id"]),
+        lambda: loads.incremental_load_orders(store, orders),
+    )
 
 
 def daily_run(store: TableStore, customers: DataFrame, products: DataFrame,
               orders: DataFrame, order_items: DataFrame,
               gate_threshold: float = quality.EMAIL_GATE_THRESHOLD) -> DailyResult:
     """Run the whole daily job; raises ``DataQualityError`` on a failed gate or test."""
-    create_raw_tables(store)
-    loads.full_refresh(store, "raw_customers", customers, schemas.CUSTOMERS, ["customer_id"])
-    loads.full_refresh(store, "raw_products", products, schemas.PRODUCTS, ["product_id"])
-    loads.full_refresh(store, "raw_order_items", order_items, schemas.ORDER_ITEMS, ["order_id"])
-    loads.incremental_load_orders(store, orders)
+    load_raw_tables(store, customers, products, orders, order_items)
     quality.enforce_email_gate(store.read("raw_customers", schemas.CUSTOMERS), gate_threshold)
     built = models.build_marts(store)
     report = quality.data_tests(*[built[m] for m in models.STAGING_MODELS + models.MART_MODELS])

@@ -58,9 +58,14 @@ def publish_mart(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 
 def build_marts(store: TableStore) -> dict[str, DataFrame]:
     """Register staging views, then publish the three marts; returns all seven models."""
+    from ledgerline.plans.daily import run_together
+
     views = register_staging_views(store)
-    published = {name: publish_mart(store, name, df) for name, df in compute_marts(views).items()}
-    return {**views, **published}
+    computed = compute_marts(views)
+    names = list(computed)
+    stored = run_together(*[
+        (lambda n=n: publish_mart(store, n, computed[n])) for n in names])
+    return {**views, **dict(zip(names, stored))}
 
 
 def model_counts(models: dict[str, DataFrame]) -> DataFrame:
