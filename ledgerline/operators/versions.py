@@ -26,19 +26,16 @@ def distinct_versions(order_log: DataFrame) -> DataFrame:
 
 
 def latest_versions(extracts: DataFrame, key: str = "order_id",
-                    version: str = "extracted_at", keep_version: bool = False) -> DataFrame:
+                    version: str = "extracted_at") -> DataFrame:
     """Per key, the row with the greatest ``version`` (ties are copies).
 
     ``max_by`` aggregates partially before the shuffle, so an order with many
     versions never gathers them all in one place.
     """
     cols = [c for c in extracts.columns if c != key]
-    latest = extracts.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("r"))
-    out = latest.select(key, "r.*")
-    out = out.select(key, *[c for c in cols])
-    if not keep_version:
-        out = out.drop(version)
-    return out
+    return (extracts.groupBy(key)
+            .agg(F.max_by(F.struct(*cols), F.col(version)).alias("r"))
+            .select(key, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
 def insert_ignore_conflicts(target: DataFrame, rows: DataFrame, key: str = "email",
@@ -75,11 +72,6 @@ UNION ALL
 SELECT customer_id, full_name, email, created_at FROM src_customers WHERE email IS NULL
 """
 
-LATEST_VERSIONS_SQL = """
-SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) AS rn
-  FROM order_extracts) WHERE rn = 1
-"""
 
 RAW_CONFORM_TYPES_SQL = """
 SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM src_orders

@@ -23,6 +23,7 @@ from ledgerline.operators.cursor import replay_cursor_load
 from ledgerline.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from ledgerline.operators.versions import conform_orders
 from ledgerline.plans import fs
+from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 
 CURSOR_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -76,13 +77,9 @@ def drop_loaded(rows: DataFrame, raw_orders: DataFrame,
 
 def _stage(store: TableStore, df: DataFrame, label: str, schema: T.StructType,
            partition_by: str | None = None) -> tuple[str, DataFrame]:
-    """Write ``df`` to a scratch folder and read it back, cutting its lineage."""
+    """Stage ``df`` in the store's scratch folder; returns its path and rows."""
     path = store.scratch_dir(label)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return path, store.spark.read.schema(schema).parquet(path)
+    return path, stage_at(df, path, schema, partition_by)
 
 
 # -- cursor increment ----------------------------------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import month_text
 from ledgerline.operators.joins import fits_broadcast
 from ledgerline.plans import fs
+from ledgerline.plans.scratch import stage_at
 
 MONTH = "order_month"
 
@@ -64,11 +65,7 @@ class MonthPartitionedTable:
     def stage(self, df: DataFrame, label: str, schema: T.StructType,
               partition_by: str | None = None) -> tuple[str, DataFrame]:
         path = self._scratch(label)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return path, self.spark.read.schema(schema).parquet(path)
+        return path, stage_at(df, path, schema, partition_by)
 
     def rewrite_months(self, new_rows: DataFrame, months: list[str]) -> None:
         """Replace the listed months with ``new_rows`` (which must lie in them)."""

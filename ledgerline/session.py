@@ -73,7 +73,6 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     only once and keeps its rows in Parquet, so lost executors never force a
     recomputation of what came before.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    from ledgerline.plans.scratch import stage_at
+
+    return stage_at(df, fresh_dir(df.sparkSession, label))

@@ -6,7 +6,6 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
@@ -64,7 +63,6 @@ def epoch_dir(folder: str, epoch_id: int) -> str:
 
 def latest_in_batch(batch: DataFrame) -> DataFrame:
     """Per order, the micro-batch row with the greatest extracted_at."""
-    cols = [c for c in schemas.ORDER_EXTRACTS.fieldNames() if c != "order_id"]
-    return (batch.groupBy("order_id")
-            .agg(F.max_by(F.struct(*cols), "extracted_at").alias("r"))
-            .select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+    from ledgerline.operators.versions import latest_versions
+
+    return latest_versions(batch.select(*schemas.ORDER_EXTRACTS.fieldNames()))
