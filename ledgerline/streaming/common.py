@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +40,36 @@ def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, posixpath.join(path, SUCCESS))
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
+def committed_attempt(spark: SparkSession, epoch_folder: str) -> str | None:
+    """The first committed attempt folder of a micro-batch's output, if any."""
+    for name in fs.list_dirs(spark, epoch_folder):
+        path = posixpath.join(epoch_folder, name)
+        if name.startswith("attempt-") and committed(spark, path):
+            return path
+    return None
 
-    Used for per-micro-batch outputs: a replayed batch finds its output and
-    leaves it alone; a half-written one is replaced by Spark's overwrite.
+
+def write_once(df: DataFrame, epoch_folder: str) -> None:
+    """Write a micro-batch's output unless an earlier attempt committed it.
+
+    Each attempt writes to a folder of its own, so a replayed micro-batch
+    never touches what an earlier attempt left; readers take the first
+    committed attempt.
     """
-    if not committed(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    if committed_attempt(spark, epoch_folder) is None:
+        attempt = posixpath.join(epoch_folder, f"attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(attempt)
 
 
 def read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Union of the committed per-epoch outputs under ``folder``."""
-    epochs = [posixpath.join(folder, d) for d in fs.list_dirs(spark, folder)
-              if d.startswith("epoch=") and committed(spark, posixpath.join(folder, d))]
-    if not epochs:
+    """Union of every micro-batch's committed output under ``folder``."""
+    paths = [committed_attempt(spark, posixpath.join(folder, d))
+             for d in fs.list_dirs(spark, folder) if d.startswith("epoch=")]
+    paths = [p for p in paths if p]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*epochs)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def epoch_dir(folder: str, epoch_id: int) -> str:

@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from ledgerline.operators.joins import join_dimension
 from ledgerline.plans.store import TableStore
 from ledgerline.streaming.common import (
+    committed_attempt,
     epoch_dir,
     extract_stream,
-    read_epochs,
     run_until_caught_up,
     write_once,
 )
@@ -66,21 +66,43 @@ def batch_report(rows: DataFrame, prior_max=None) -> DataFrame:
             .select("batch_id", "n_rows", "n_orders", "late_rows", "max_order_ts"))
 
 
+INDEX_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
 def late_arrivals(spark: SparkSession, landing: str, root: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the per-batch audit over the extract stream and return it.
+
+    Besides the report, two small tables are kept: the logged rows of each
+    micro-batch, and an index of which micro-batches hold which batch ids,
+    so a micro-batch reads back only the logged rows it has to recompute.
+    """
     store = TableStore(spark, root)
     log_dir = posixpath.join(root, "batch_rows")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         write_once(batch.select(*LOG_SCHEMA.fieldNames()), epoch_dir(log_dir, epoch_id))
-        low = batch.agg(F.min("batch_id")).first()[0]
-        if low is None:
+        touched = sorted(r[0] for r in batch.select("batch_id").distinct().collect())
+        if not touched:
             return
+        index = store.read("late_arrivals_index", INDEX_SCHEMA)
+        fresh_index = spark.createDataFrame([(b, epoch_id) for b in touched], INDEX_SCHEMA)
+        index = index.unionByName(fresh_index).distinct()
+        store.publish("late_arrivals_index", index.coalesce(1))
+        index = store.read("late_arrivals_index", INDEX_SCHEMA)
+        low = touched[0]
+        epochs = sorted(r[0] for r in index.where(F.col("batch_id") >= low)
+                        .select("epoch").distinct().collect())
+        paths = [committed_attempt(spark, epoch_dir(log_dir, e)) for e in epochs]
+        rows = (spark.read.schema(LOG_SCHEMA).parquet(*[p for p in paths if p])
+                .where(F.col("batch_id") >= low))
         report = store.read("late_arrivals", REPORT_SCHEMA)
         prior = report.where(F.col("batch_id") < low)
         prior_max = prior.agg(F.date_format(F.max("max_order_ts"),
                                             "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        rows = read_epochs(spark, log_dir, LOG_SCHEMA).where(F.col("batch_id") >= low)
         fresh = batch_report(rows, prior_max)
         store.publish("late_arrivals", prior.unionByName(fresh).coalesce(1))
 

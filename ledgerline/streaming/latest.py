@@ -23,7 +23,6 @@ from ledgerline.functions import is_paid, line_amount, money_sum, whole_second
 from ledgerline.operators.joins import fits_broadcast
 from ledgerline.plans.partitions import MonthPartitionedTable
 from ledgerline.streaming.common import (
-    committed,
     epoch_dir,
     extract_stream,
     latest_in_batch,
@@ -65,9 +64,7 @@ def _maintain(spark: SparkSession, landing: str, root: str, checkpoint: str,
             "status", "extracted_at")
         changes = table.plan_upsert(latest, "order_id", "extracted_at")
         if deltas is not None:
-            path = epoch_dir(delta_dir, epoch_id)
-            if not committed(spark, path):
-                write_once(deltas(changes).coalesce(1), path)
+            write_once(deltas(changes).coalesce(1), epoch_dir(delta_dir, epoch_id))
         table.apply_upsert(changes, "order_id")
         table.remove_scratch()
 

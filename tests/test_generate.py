@@ -1,4 +1,7 @@
-"""Generated tables: distributions, constraints and independence of partitioning."""
+"""Generated tables: distributions, constraints and independence of partitioning.
+
+Rows built here (names, e-mails, amounts) are made up for the tests.
+"""
 
 from __future__ import annotations
 

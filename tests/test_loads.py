@@ -1,4 +1,7 @@
-"""Load jobs: atomic refresh, retried increments, replay, backfill and merge."""
+"""Load jobs: atomic refresh, retried increments, replay, backfill and merge.
+
+Rows built here (names, e-mails, amounts) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Marts, staging and dashboards on the hand-built tables."""
+"""Marts, staging and dashboards on the hand-built tables.
+
+Rows built here (names, e-mails, amounts) are made up for the tests.
+"""
 
 from __future__ import annotations
 

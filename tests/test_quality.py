@@ -1,4 +1,7 @@
-"""Quality checks catch seeded faults and treat nulls as declared."""
+"""Quality checks catch seeded faults and treat nulls as declared.
+
+Rows built here (names, e-mails, amounts) are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Stream jobs over extract files arriving in two waves, with a restart between."""
+"""Stream jobs over extract files arriving in two waves, with a restart between.
+
+Rows built here (names, e-mails, amounts) are made up for the tests.
+"""
 
 from __future__ import annotations
 
