@@ -260,7 +260,10 @@ def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = False) -> Dat
     }
     # The marts are small and each feeds several tests: compute them once and
     # keep them in the shared folder, as the daily job publishes them.
-    marts_once = {n: stage_table(df, n) for n, df in models.compute_marts(stg).items()}
+    computed = models.compute_marts(stg)
+    names = list(computed)
+    staged = daily.run_together(*[(lambda n=n: stage_table(computed[n], n)) for n in names])
+    marts_once = dict(zip(names, staged))
     built = {**stg, **marts_once}
     report = quality.data_tests(*[built[m] for m in models.STAGING_MODELS + models.MART_MODELS])
     if enforce:

@@ -39,12 +39,9 @@ def order_value_quantiles(orders: DataFrame, items: DataFrame,
     paid_ids = paid_orders(orders).select("order_id")
     values = order_totals(items).join(paid_ids, "order_id", "left_semi")
     probs = F.array(*[F.lit(float(q)) for q in quantiles])
-    answer = values.agg(
-        F.percentile_approx("order_value", probs, accuracy).alias("v")
-    )
-    return answer.select(
-        F.inline(F.arrays_zip(probs.alias("quantile"), F.col("v").alias("order_value")))
-    ).select(
+    answer = values.agg(F.percentile_approx("order_value", probs, accuracy).alias("v"))
+    # One row per requested quantile, even when there are no paid orders.
+    return answer.select(F.posexplode(probs).alias("i", "quantile"), "v").select(
         F.col("quantile").cast("double").alias("quantile"),
-        F.col("order_value").cast("decimal(38,2)").alias("order_value"),
+        F.element_at("v", F.col("i") + 1).cast("decimal(38,2)").alias("order_value"),
     )
