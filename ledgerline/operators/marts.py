@@ -30,16 +30,21 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def paid_order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per paid order row that has lines: its time, buyer and value."""
+def paid_order_values(orders: DataFrame, items: DataFrame,
+                      totals: DataFrame | None = None) -> DataFrame:
+    """One row per paid order row that has lines: its time, buyer and value.
+
+    ``totals`` may pass in ``order_totals(items)`` computed once and shared by
+    several marts, so the largest table is aggregated only once.
+    """
     paid = paid_orders(orders).select("order_id", "customer_id", "order_ts")
-    return paid.join(order_totals(items), "order_id")
+    return paid.join(order_totals(items) if totals is None else totals, "order_id")
 
 
-def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
+def sales_daily(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Paid orders with lines and their revenue per calendar day, by day."""
     per_order = (
-        paid_order_values(orders, items)
+        paid_order_values(orders, items, totals)
         .withColumn("date", F.to_date("order_ts"))
         .groupBy("order_id", "date")
         .agg(F.sum("order_value").alias("order_value"))
@@ -82,17 +87,18 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_revenue(orders: DataFrame, items: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
     """Per buyer: exact spend over the lines of paid orders."""
     return (
-        paid_order_values(orders, items)
+        paid_order_values(orders, items, totals)
         .groupBy("customer_id")
         .agg(money_sum("order_value").alias("total_spend"))
     )
 
 
 def customers_orders(customers: DataFrame, orders: DataFrame, items: DataFrame,
-                     unmatched: str = "defaults") -> DataFrame:
+                     unmatched: str = "defaults", totals: DataFrame | None = None) -> DataFrame:
     """Every customer with paid-order count, spend and first and last paid time.
 
     ``unmatched="defaults"`` shows 0, 0.00 and the epoch for customers without
@@ -104,7 +110,7 @@ def customers_orders(customers: DataFrame, orders: DataFrame, items: DataFrame,
     people = stg_customers(customers).select("customer_id", "full_name", "email")
     joined = (
         people.join(customer_order_stats(orders), "customer_id", "left")
-        .join(customer_revenue(orders, items), "customer_id", "left")
+        .join(customer_revenue(orders, items, totals), "customer_id", "left")
     )
     if unmatched == "defaults":
         epoch = ts_literal(DEFAULT_TIME)

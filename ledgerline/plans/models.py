@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import marts, staging
 from ledgerline.plans.store import TableStore
+from ledgerline.session import stage_table
 
 STAGING_MODELS = ("stg_customers", "stg_products", "stg_orders", "stg_order_items")
 MART_MODELS = ("dm_sales_daily", "dm_sales_by_category", "dm_customers_orders")
@@ -42,11 +43,19 @@ def register_staging_views(store: TableStore) -> dict[str, DataFrame]:
 
 
 def compute_marts(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three marts over the staging views.
+
+    Per-order line totals feed both the daily and the customer mart; they are
+    computed once and staged in the shared folder, so the order lines (the
+    largest table) are aggregated and shuffled once for both.
+    """
     orders, items = views["stg_orders"], views["stg_order_items"]
+    totals = stage_table(marts.order_totals(items), "order-totals")
     return {
-        "dm_sales_daily": marts.sales_daily(orders, items),
+        "dm_sales_daily": marts.sales_daily(orders, items, totals),
         "dm_sales_by_category": marts.sales_by_category(orders, items, views["stg_products"]),
-        "dm_customers_orders": marts.customers_orders(views["stg_customers"], orders, items),
+        "dm_customers_orders": marts.customers_orders(views["stg_customers"], orders, items,
+                                                      totals=totals),
     }
 
 
