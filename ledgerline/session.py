@@ -32,8 +32,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerline",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for.
+
+    ``shuffle_partitions`` is the number of partitions a shuffle starts with.
+    Adaptive execution coalesces them to about 64 MB each, so on a large
+    cluster it should be generous: roughly the largest shuffle's size divided
+    by 64 MB (about 20,000 for a 1 TB shuffle), so no task has to spill.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
