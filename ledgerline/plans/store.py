@@ -13,7 +13,6 @@ so loads add files and backfills rewrite only the months they touch.
 from __future__ import annotations
 
 import posixpath
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +52,15 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> str:
         """Write ``df`` as the new version of ``name`` and return its path.
 
-        The version name starts with the time in milliseconds, so the newest
-        committed version sorts last.
+        Versions are numbered one past the highest existing one (committed or
+        not), so the newest committed version always sorts last. The store
+        assumes one writer per table.
         """
-        version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = posixpath.join(self.table_dir(name), version)
+        base = self.table_dir(name)
+        numbers = [int(v.split("-")[1]) for v in fs.list_dirs(self.spark, base)
+                   if v.startswith("v-") and v.split("-")[1].isdigit()]
+        version = f"v-{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
+        path = posixpath.join(base, version)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         df.write.mode("errorifexists").parquet(path)
