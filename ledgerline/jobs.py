@@ -42,41 +42,50 @@ def _store(spark: SparkSession, warehouse: str | None) -> TableStore:
 
 # -- staging -------------------------------------------------------------
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with names and e-mails stripped, e-mails lower-cased in ASCII, whole-second times."""
     return staging.stg_customers(read_sources(spark, source_dir).customers)
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with names and categories stripped of spaces; case and prices unchanged."""
     return staging.stg_products(read_sources(spark, source_dir).products)
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with whole-second times; status and repeated orders left alone."""
     return staging.stg_orders(read_sources(spark, source_dir).orders)
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines exactly as loaded; identical lines are never merged."""
     return staging.stg_order_items(read_sources(spark, source_dir).order_items)
 
 
 def paid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose status is exactly 'paid', the rows every mart starts from."""
     return staging.paid_orders(read_sources(spark, source_dir).orders)
 
 
 # -- joins and aggregates ------------------------------------------------
 def join_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with its order's header (inner join on order_id)."""
     s = read_sources(spark, source_dir)
     return joins.join_order_lines(s.orders, s.order_items)
 
 
 def join_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with its product's trimmed category and its order's header."""
     s = read_sources(spark, source_dir)
     return joins.join_star(s.order_items, s.products, s.orders)
 
 
 def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer of paid orders: number of paid orders and first and last paid time."""
     return marts.customer_order_stats(read_sources(spark, source_dir).orders)
 
 
 def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer: spend over the lines of paid orders."""
     s = read_sources(spark, source_dir)
     return marts.customer_revenue(s.orders, s.order_items)
 
@@ -149,11 +158,13 @@ def dm_customers_orders(spark: SparkSession, source_dir: str,
 
 
 def dm_customers_orders_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer mart with outer-join nulls for customers without paid activity."""
     s = read_sources(spark, source_dir)
     return marts.customers_orders(s.customers, s.orders, s.order_items, unmatched="null")
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid revenue summed in each of the three marts, and whether each equals the daily mart's."""
     return marts.revenue_reconciliation(
         _compute_mart(spark, source_dir, "dm_sales_daily"),
         _compute_mart(spark, source_dir, "dm_sales_by_category"),
@@ -162,38 +173,47 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bi_orders_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard table: every raw order with its buyer, time and status."""
     return dashboards.orders_overview(read_sources(spark, source_dir).orders)
 
 
 def bi_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard pie: raw orders per exact status value."""
     return dashboards.orders_by_status(read_sources(spark, source_dir).orders)
 
 
 def bi_revenue_trend(spark: SparkSession, source_dir: str, grain: str = "day") -> DataFrame:
+    """Dashboard line: paid revenue per period (``grain``, a day by default) from the daily mart."""
     return dashboards.revenue_trend(dm_sales_daily(spark, source_dir), grain)
 
 
 def bi_revenue_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard line: paid revenue per calendar month from the daily mart."""
     return bi_revenue_trend(spark, source_dir, "month")
 
 
 def bi_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard bar: paid revenue per category, largest first."""
     return dashboards.top_categories(dm_sales_by_category(spark, source_dir))
 
 
 def bi_customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard table: every customer's name, paid order count and spend, highest spend first."""
     return dashboards.customer_insights(dm_customers_orders(spark, source_dir))
 
 
 def top_spenders(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` customers with the highest paid spend, ranked."""
     return dashboards.top_spenders(dm_customers_orders(spark, source_dir), n)
 
 
 def approx_paying_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per day, within a few percent."""
     return approx.paying_customers_daily(read_sources(spark, source_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of paid order value."""
     s = read_sources(spark, source_dir)
     return approx.order_value_quantiles(s.orders, s.order_items)
 
@@ -213,38 +233,46 @@ def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows whose e-mail is null."""
     return quality.null_rows(read_sources(spark, source_dir).customers, "email")
 
 
 def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order status values outside new, paid and cancelled, with their row counts."""
     return quality.unaccepted_values(read_sources(spark, source_dir).orders, "status")
 
 
 def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order does not exist."""
     s = read_sources(spark, source_dir)
     return quality.orphan_rows(s.order_items, s.orders, "order_id")
 
 
 def dq_range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking price >= 0, qty > 0 and item_price >= 0, one row per check."""
     s = read_sources(spark, source_dir)
     return quality.range_checks(s.products, s.order_items)
 
 
 def dq_source_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The source tables audited against the operational database's constraints."""
     s = read_sources(spark, source_dir)
     return quality.source_constraints(s.customers, s.products, s.orders, s.order_items)
 
 
 def dq_email_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct e-mails that become one after trimming and ASCII lower-casing."""
     return quality.email_collisions(read_sources(spark, source_dir).customers)
 
 
 def paid_orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders with no line: the gap between the daily and customer marts' order counts."""
     s = read_sources(spark, source_dir)
     return quality.paid_orders_without_lines(s.orders, s.order_items)
 
 
 def orders_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed before their customer's account was created."""
     s = read_sources(spark, source_dir)
     return quality.orders_before_signup(s.customers, s.orders)
 
@@ -273,6 +301,7 @@ def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = False) -> Dat
 
 # -- sources, versions and cursor audits ---------------------------------
 def source_full_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source order line, read in parallel with its fixed schema."""
     return read_sources(spark, source_dir).order_items
 
 
@@ -284,10 +313,12 @@ def source_incremental_scan(spark: SparkSession, source_dir: str,
 
 
 def raw_conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source orders coerced to the raw schema with whole-second times."""
     return versions.conform_orders(read_sources(spark, source_dir).orders)
 
 
 def dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct row of the raw order log (every extracted row) once."""
     return versions.distinct_versions(read_sources(spark, source_dir).order_extracts)
 
 
@@ -309,16 +340,19 @@ def _replayed(spark: SparkSession, source_dir: str):
 
 
 def cursor_missed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that arrived in the extracts but that the strict-cursor load never loaded."""
     s, loaded = _replayed(spark, source_dir)
     return cursor.missed_orders(s.order_extracts, loaded)
 
 
 def cursor_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines left without a raw order because the cursor load missed their order."""
     s, loaded = _replayed(spark, source_dir)
     return cursor.orphaned_lines(s.order_items, cursor.missed_orders(s.order_extracts, loaded))
 
 
 def status_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded orders whose status is stale because later changes were never loaded."""
     s, loaded = _replayed(spark, source_dir)
     return cursor.stale_statuses(loaded, s.orders)
 
@@ -326,6 +360,7 @@ def status_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- stateful loads ------------------------------------------------------
 def full_refresh_customers(spark: SparkSession, source_dir: str,
                            warehouse: str | None = None) -> DataFrame:
+    """Replace raw customers with a fresh copy of the source, published at once."""
     return loads.full_refresh(_store(spark, warehouse), "raw_customers",
                               read_sources(spark, source_dir).customers, schemas.CUSTOMERS,
                               ["customer_id"])
@@ -333,6 +368,7 @@ def full_refresh_customers(spark: SparkSession, source_dir: str,
 
 def full_refresh_products(spark: SparkSession, source_dir: str,
                           warehouse: str | None = None) -> DataFrame:
+    """Replace raw products with a fresh copy of the source, published at once."""
     return loads.full_refresh(_store(spark, warehouse), "raw_products",
                               read_sources(spark, source_dir).products, schemas.PRODUCTS,
                               ["product_id"])
@@ -340,6 +376,7 @@ def full_refresh_products(spark: SparkSession, source_dir: str,
 
 def full_refresh_order_items(spark: SparkSession, source_dir: str,
                              warehouse: str | None = None) -> DataFrame:
+    """Replace raw order lines with a fresh copy of the source, published at once."""
     return loads.full_refresh(_store(spark, warehouse), "raw_order_items",
                               read_sources(spark, source_dir).order_items, schemas.ORDER_ITEMS,
                               ["order_id"])
@@ -362,18 +399,21 @@ def incremental_load_orders(spark: SparkSession, source_dir: str,
 def replay_daily_loads(spark: SparkSession, source_dir: str,
                        warehouse: str | None = None,
                        max_batches: int | None = None) -> DataFrame:
+    """Catch up: run the strict-cursor load over every pending extract batch in order."""
     return loads.replay_daily_loads(_store(spark, warehouse),
                                     read_sources(spark, source_dir).order_extracts, max_batches)
 
 
 def merge_orders(spark: SparkSession, source_dir: str,
                  warehouse: str | None = None) -> DataFrame:
+    """Upsert every extract batch into raw orders so each order holds its latest version."""
     return loads.merge_orders(_store(spark, warehouse),
                               read_sources(spark, source_dir).order_extracts)
 
 
 def raw_sorted_write(spark: SparkSession, source_dir: str,
                      warehouse: str | None = None) -> DataFrame:
+    """Write raw orders partitioned by month, each file a narrow sorted time range."""
     store = _store(spark, warehouse)
     return loads.write_clustered_orders(read_sources(spark, source_dir).orders,
                                         f"{store.root}/raw_orders_clustered")
@@ -391,6 +431,7 @@ def load_if_empty(spark: SparkSession, source_dir: str,
 
 def materialize_view(spark: SparkSession, source_dir: str,
                      warehouse: str | None = None) -> DataFrame:
+    """Load raw customers and expose the cleaned customers view over them."""
     store = _store(spark, warehouse)
     loads.full_refresh(store, "raw_customers", read_sources(spark, source_dir).customers,
                        schemas.CUSTOMERS, ["customer_id"])
@@ -404,6 +445,7 @@ def _load_raw(store: TableStore, source_dir: str) -> None:
 
 def materialize_table(spark: SparkSession, source_dir: str,
                       warehouse: str | None = None) -> DataFrame:
+    """Load the raw tables, then rebuild and publish the daily sales mart."""
     store = _store(spark, warehouse)
     _load_raw(store, source_dir)
     return models.materialize_sales_daily(store)
@@ -467,6 +509,7 @@ def _stream_paths(spark: SparkSession, source_dir: str, warehouse: str | None):
 
 def stream_incremental_orders(spark: SparkSession, source_dir: str,
                               warehouse: str | None = None) -> DataFrame:
+    """Ingest extract files into raw orders exactly once each, late rows kept."""
     from ledgerline.streaming.ingest import ingest_order_files
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
@@ -475,6 +518,7 @@ def stream_incremental_orders(spark: SparkSession, source_dir: str,
 
 def stream_dedup_extracts(spark: SparkSession, source_dir: str,
                           warehouse: str | None = None) -> DataFrame:
+    """Drop redelivered copies from the extract stream."""
     from ledgerline.streaming.dedup import dedup_extract_files
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
@@ -483,6 +527,7 @@ def stream_dedup_extracts(spark: SparkSession, source_dir: str,
 
 def stream_latest_order_status(spark: SparkSession, source_dir: str,
                                warehouse: str | None = None) -> DataFrame:
+    """Keep the latest extracted version of every order from the extract stream."""
     from ledgerline.streaming.latest import latest_order_status
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
@@ -491,6 +536,7 @@ def stream_latest_order_status(spark: SparkSession, source_dir: str,
 
 def stream_orders_by_status(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
+    """Keep orders per status, each order under its latest status, from the extract stream."""
     from ledgerline.streaming.latest import orders_by_status
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
@@ -499,6 +545,7 @@ def stream_orders_by_status(spark: SparkSession, source_dir: str,
 
 def stream_sales_daily(spark: SparkSession, source_dir: str,
                        warehouse: str | None = None) -> DataFrame:
+    """Keep daily paid orders and revenue as status changes stream in."""
     from ledgerline.streaming.latest import sales_daily
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
@@ -508,6 +555,7 @@ def stream_sales_daily(spark: SparkSession, source_dir: str,
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str,
                          warehouse: str | None = None) -> DataFrame:
+    """Audit each extract batch: rows, distinct orders and late rows."""
     from ledgerline.streaming.late import late_arrivals
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
