@@ -32,7 +32,9 @@ from ledgerline.session import fresh_dir, stage_table
 from ledgerline.sources import read_sources
 from ledgerline.sources.tables import read_source, source_path
 
-# Example run parameters for the jobs below; pass other values as keywords.
+# The cursor the shop's example runs start from (a new warehouse's first
+# increment, the incremental scan and the cursor preview); pass another as a
+# keyword.
 EXAMPLE_CURSOR = "2026-10-01 00:00:00"
 
 
@@ -384,15 +386,16 @@ def full_refresh_order_items(spark: SparkSession, source_dir: str,
 
 def incremental_load_orders(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None,
-                            stored_cursor: str | None = EXAMPLE_CURSOR) -> DataFrame:
+                            start_cursor: str = EXAMPLE_CURSOR) -> DataFrame:
     """Cursor increment of orders into raw orders.
 
-    ``stored_cursor`` is written first when given, as when a new warehouse is
-    pointed at a start time; pass None to use the cursor already stored.
+    ``start_cursor`` is stored first only when the warehouse has no cursor
+    yet, as when a new warehouse is pointed at a start time; later runs
+    continue from the stored cursor.
     """
     store = _store(spark, warehouse)
-    if stored_cursor is not None:
-        store.write_cursor(stored_cursor)
+    if not store.exists("orders_cursor"):
+        store.write_cursor(start_cursor)
     return loads.incremental_load_orders(store, read_sources(spark, source_dir).orders)
 
 

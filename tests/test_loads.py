@@ -192,3 +192,14 @@ def loads_months(a, b):
     from ledgerline.plans.loads import _months_between
 
     return _months_between(a, b)
+
+
+def test_increment_job_continues_from_the_stored_cursor(spark, warehouse):
+    from ledgerline import jobs
+
+    source = data_dir("sf0.001")
+    first = jobs.incremental_load_orders(spark, source, warehouse, start_cursor="2026-12-01 00:00:00").count()
+    store = TableStore(spark, warehouse)
+    stored = store.read_cursor()
+    again = jobs.incremental_load_orders(spark, source, warehouse, start_cursor="1970-01-01 00:00:00")
+    assert again.count() == first and store.read_cursor() == stored
