@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import line_amount, money_sum, ts_literal
-from ledgerline.operators.joins import lines_with_category
-from ledgerline.operators.staging import paid_orders, stg_customers
+from ledgerline.operators.joins import join_dimension, lines_with_category
+from ledgerline.operators.staging import paid_orders, stg_customers, stg_products
 
 # Values shown for customers without paid activity, as the warehouse's
 # non-null outer joins produce them: zero counts, zero money, the epoch.
@@ -30,6 +30,48 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def order_category_totals(items: DataFrame, products: DataFrame, **join_options) -> DataFrame:
+    """Per (order, trimmed category): units, amount and lines, in one pass over the lines.
+
+    Lines whose product is unknown are kept with ``known_product`` false: they
+    count towards order totals but not towards any category. Every mart can
+    be derived from this table, so the order lines (the largest table) are
+    shuffled once for all of them.
+    """
+    categories = stg_products(products).select(
+        "product_id", "category", F.lit(True).alias("known_product"))
+    lines = join_dimension(items.select("order_id", "product_id", "qty", "item_price"),
+                           categories, "product_id", "left", **join_options)
+    return lines.groupBy(
+        "order_id", "category",
+        F.coalesce("known_product", F.lit(False)).alias("known_product"),
+    ).agg(
+        F.sum("qty").cast("bigint").alias("qty"),
+        money_sum(line_amount()).alias("amount"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+
+
+def totals_from_categories(category_totals: DataFrame) -> DataFrame:
+    """``order_totals`` derived from ``order_category_totals``."""
+    return category_totals.groupBy("order_id").agg(
+        money_sum("amount").alias("order_value"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+
+
+def sales_by_category_from_totals(orders: DataFrame, category_totals: DataFrame) -> DataFrame:
+    """The category mart from ``order_category_totals``."""
+    paid = paid_orders(orders).select("order_id")
+    return (
+        category_totals.where(F.col("known_product")).join(paid, "order_id")
+        .groupBy("category")
+        .agg(F.sum("qty").cast("bigint").alias("total_qty_sold"),
+             money_sum("amount").alias("total_revenue"))
+        .orderBy(F.desc("total_revenue"), F.asc_nulls_last("category"))
+    )
+
+
 def paid_order_values(orders: DataFrame, items: DataFrame,
                       totals: DataFrame | None = None) -> DataFrame:
     """One row per paid order row that has lines: its time, buyer and value.

@@ -45,15 +45,18 @@ def register_staging_views(store: TableStore) -> dict[str, DataFrame]:
 def compute_marts(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three marts over the staging views.
 
-    Per-order line totals feed both the daily and the customer mart; they are
-    computed once and staged in the shared folder, so the order lines (the
-    largest table) are aggregated and shuffled once for both.
+    Order lines are aggregated once per (order, category) and staged in the
+    shared folder; the category mart, the per-order totals behind the daily
+    mart and the customers' spend all derive from that compact table, so
+    the order lines (the largest table) are read and shuffled once.
     """
     orders, items = views["stg_orders"], views["stg_order_items"]
-    totals = stage_table(marts.order_totals(items), "order-totals")
+    per_category = stage_table(marts.order_category_totals(items, views["stg_products"]),
+                               "order-category-totals")
+    totals = marts.totals_from_categories(per_category)
     return {
         "dm_sales_daily": marts.sales_daily(orders, items, totals),
-        "dm_sales_by_category": marts.sales_by_category(orders, items, views["stg_products"]),
+        "dm_sales_by_category": marts.sales_by_category_from_totals(orders, per_category),
         "dm_customers_orders": marts.customers_orders(views["stg_customers"], orders, items,
                                                       totals=totals),
     }

@@ -160,3 +160,21 @@ def test_paying_customers_estimate_is_close(spark):
         exact.setdefault(dt.date(2024, 1, 1 + k % 3), set()).add(k % 997)
     for r in approx.paying_customers_daily(o).collect():
         assert abs(r.paying_customers - len(exact[r.date])) <= 0.05 * len(exact[r.date])
+
+
+def test_marts_from_shared_totals_equal_the_direct_marts(spark):
+    from ledgerline.plans.models import compute_marts
+
+    products = fixtures.PRODUCTS + [(14, "x", None, D("1.00"))]
+    items = fixtures.ITEMS + [(100, 14, 2, D("1.00")), (102, 99, 1, D("7.00")), (100, 10, 2, D("2.50"))]
+    orders = fixtures.ORDERS + [(102, 2, T(2024, 3, 2), "paid")]
+    c, p, o, i = fixtures.frames(spark, products=products, items=items, orders=orders)
+    views = {"stg_customers": staging.stg_customers(c), "stg_products": staging.stg_products(p),
+             "stg_orders": staging.stg_orders(o), "stg_order_items": staging.stg_order_items(i)}
+    shared = compute_marts(views)
+    direct = {"dm_sales_daily": marts.sales_daily(o, i),
+              "dm_sales_by_category": marts.sales_by_category(o, i, p),
+              "dm_customers_orders": marts.customers_orders(c, o, i)}
+    for name, df in direct.items():
+        got = sorted(map(tuple, shared[name].collect()), key=repr)
+        assert got == sorted(map(tuple, df.collect()), key=repr), name
