@@ -39,12 +39,19 @@ class TableStore:
         return posixpath.join(self.root, name)
 
     def current_version(self, name: str) -> str | None:
+        """Path of the newest committed version, or None.
+
+        Versions are checked from the newest down, so a read costs one
+        listing and usually one existence check, however many versions the
+        table has accumulated.
+        """
         base = self.table_dir(name)
-        committed = [
-            v for v in fs.list_dirs(self.spark, base)
-            if v.startswith("v-") and fs.exists(self.spark, posixpath.join(base, v, SUCCESS))
-        ]
-        return posixpath.join(base, max(committed)) if committed else None
+        for version in sorted((v for v in fs.list_dirs(self.spark, base) if v.startswith("v-")),
+                              reverse=True):
+            path = posixpath.join(base, version)
+            if fs.exists(self.spark, posixpath.join(path, SUCCESS)):
+                return path
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
