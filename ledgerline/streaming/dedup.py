@@ -31,14 +31,19 @@ def _read_target(spark: SparkSession, target: str) -> DataFrame:
 def dedup_extract_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.dropDuplicates(KEY).withColumn(DAY, F.to_date("extracted_at"))
-        days = [r[0] for r in rows.select(DAY).distinct().collect()]
-        if not days:
-            return
-        seen = _read_target(spark, target).where(F.col(DAY).isin(days)).select(*KEY)
-        fresh = rows.join(seen, KEY, "left_anti")
-        (fresh.select(*TARGET_SCHEMA.fieldNames()).sortWithinPartitions(DAY)
-         .write.mode("append").partitionBy(DAY).parquet(target))
+        # The micro-batch is used twice (its days, then the rows), so keep it
+        # for the length of this call instead of reading its files again.
+        rows = batch.dropDuplicates(KEY).withColumn(DAY, F.to_date("extracted_at")).persist()
+        try:
+            days = [r[0] for r in rows.select(DAY).distinct().collect()]
+            if not days:
+                return
+            seen = _read_target(spark, target).where(F.col(DAY).isin(days)).select(*KEY)
+            fresh = rows.join(seen, KEY, "left_anti")
+            (fresh.select(*TARGET_SCHEMA.fieldNames()).sortWithinPartitions(DAY)
+             .write.mode("append").partitionBy(DAY).parquet(target))
+        finally:
+            rows.unpersist()
 
     _read_target(spark, target)
     run_until_caught_up(extract_stream(spark, landing, max_files_per_trigger), checkpoint,

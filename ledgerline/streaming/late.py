@@ -84,8 +84,12 @@ def late_arrivals(spark: SparkSession, landing: str, root: str, checkpoint: str,
     log_dir = posixpath.join(root, "batch_rows")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        write_once(batch.select(*LOG_SCHEMA.fieldNames()), epoch_dir(log_dir, epoch_id))
-        touched = sorted(r[0] for r in batch.select("batch_id").distinct().collect())
+        rows_in = batch.select(*LOG_SCHEMA.fieldNames()).persist()
+        try:
+            write_once(rows_in, epoch_dir(log_dir, epoch_id))
+            touched = sorted(r[0] for r in rows_in.select("batch_id").distinct().collect())
+        finally:
+            rows_in.unpersist()
         if not touched:
             return
         index = store.read("late_arrivals_index", INDEX_SCHEMA)
