@@ -135,6 +135,24 @@ def count_unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
                        repeated_values(df, column).agg(F.count(F.lit(1)).alias("failures")))
 
 
+def count_unique_and_null_failures(df: DataFrame, model: str, column: str) -> list[DataFrame]:
+    """``unique`` and ``not_null`` failures of one column from a single grouping.
+
+    Grouping by the column (partially aggregated before the shuffle) yields
+    both answers: the null group holds the null rows, and every other group
+    with more than one row is a repeated value.
+    """
+    groups = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    both = groups.agg(
+        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+    )
+    return [
+        _report_row(model, column, "unique", both.select(F.col("repeated").alias("failures"))),
+        _report_row(model, column, "not_null", both.select(F.col("nulls").alias("failures"))),
+    ]
+
+
 def count_null_failures(df: DataFrame, model: str, columns: list[str]) -> list[DataFrame]:
     """not_null failures for several columns of one table in one scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -172,21 +190,17 @@ def data_tests(stg_customers: DataFrame, stg_products: DataFrame, stg_orders: Da
                dm_sales_by_category: DataFrame, dm_customers_orders: DataFrame) -> DataFrame:
     """The seventeen declared tests on the staging models and marts, one row each."""
     parts = [
-        count_unique_failures(stg_customers, "stg_customers", "customer_id"),
-        *count_null_failures(stg_customers, "stg_customers", ["customer_id", "email"]),
-        count_unique_failures(stg_products, "stg_products", "product_id"),
-        *count_null_failures(stg_products, "stg_products", ["product_id"]),
-        count_unique_failures(stg_orders, "stg_orders", "order_id"),
-        *count_null_failures(stg_orders, "stg_orders", ["order_id"]),
+        *count_unique_and_null_failures(stg_customers, "stg_customers", "customer_id"),
+        *count_null_failures(stg_customers, "stg_customers", ["email"]),
+        *count_unique_and_null_failures(stg_products, "stg_products", "product_id"),
+        *count_unique_and_null_failures(stg_orders, "stg_orders", "order_id"),
         count_accepted_failures(stg_orders, "stg_orders", "status"),
         *count_null_failures(stg_order_items, "stg_order_items", ["order_id"]),
         count_orphan_failures(stg_order_items, stg_orders, "stg_order_items", "order_id"),
-        count_unique_failures(dm_sales_daily, "dm_sales_daily", "date"),
-        *count_null_failures(dm_sales_daily, "dm_sales_daily", ["date", "total_revenue"]),
-        count_unique_failures(dm_sales_by_category, "dm_sales_by_category", "category"),
-        *count_null_failures(dm_sales_by_category, "dm_sales_by_category", ["category"]),
-        count_unique_failures(dm_customers_orders, "dm_customers_orders", "customer_id"),
-        *count_null_failures(dm_customers_orders, "dm_customers_orders", ["customer_id"]),
+        *count_unique_and_null_failures(dm_sales_daily, "dm_sales_daily", "date"),
+        *count_null_failures(dm_sales_daily, "dm_sales_daily", ["total_revenue"]),
+        *count_unique_and_null_failures(dm_sales_by_category, "dm_sales_by_category", "category"),
+        *count_unique_and_null_failures(dm_customers_orders, "dm_customers_orders", "customer_id"),
     ]
     return finish_report(parts)
 
