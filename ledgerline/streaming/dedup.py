@@ -40,7 +40,11 @@ def dedup_extract_files(spark: SparkSession, landing: str, target: str, checkpoi
                 return
             seen = _read_target(spark, target).where(F.col(DAY).isin(days)).select(*KEY)
             fresh = rows.join(seen, KEY, "left_anti")
-            (fresh.select(*TARGET_SCHEMA.fieldNames()).sortWithinPartitions(DAY)
+            # Range-partition on (day, order) so each task writes a contiguous
+            # run of days (about one file per day) while a very large day is
+            # still split over several tasks.
+            (fresh.select(*TARGET_SCHEMA.fieldNames())
+             .repartitionByRange(DAY, "order_id").sortWithinPartitions(DAY, "order_id")
              .write.mode("append").partitionBy(DAY).parquet(target))
         finally:
             rows.unpersist()
