@@ -1,7 +1,8 @@
 """Fixed schemas of the source, raw and mart tables.
 
-Sources are read with these schemas instead of inferring them, so a changed
-extract fails loudly rather than silently reshaping the warehouse.
+Sources are read with these schemas instead of inferring them, after a check
+of the stored schema, so a changed extract fails with a clear message rather
+than silently reshaping the warehouse.
 """
 
 from __future__ import annotations

@@ -9,8 +9,6 @@ how the read is split.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,33 +19,77 @@ def source_path(source_dir: str, name: str) -> str:
     return posixpath.join(source_dir.rstrip("/"), f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with an explicit schema (no inference)."""
+class SchemaMismatch(ValueError):
+    """A source table lacks a column of its fixed schema, or stores it with another type."""
+
+
+def check_schema(found: StructType, expected: StructType, where: str) -> None:
+    """Raise ``SchemaMismatch`` unless every expected column is stored with its type.
+
+    Extra columns are allowed (they are not read). Without this check an
+    explicit-schema read would silently fill a missing column with nulls.
+    """
+    stored = {f.name: f.dataType for f in found.fields}
+    problems = []
+    for field in expected.fields:
+        if field.name not in stored:
+            problems.append(f"missing column {field.name}")
+        elif stored[field.name] != field.dataType:
+            problems.append(f"{field.name} is {stored[field.name].simpleString()}, "
+                            f"expected {field.dataType.simpleString()}")
+    if problems:
+        raise SchemaMismatch(f"{where}: " + "; ".join(problems))
+
+
+def read_source(spark: SparkSession, path: str, schema: StructType,
+                check: bool = True) -> DataFrame:
+    """Read a Parquet table with an explicit schema (no inference).
+
+    With ``check``, the stored schema (read from file footers only) must hold
+    every column of ``schema`` with the same type.
+    """
+    if check:
+        check_schema(spark.read.parquet(path).schema, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
 class ShopSources:
-    """The shop's source tables as lazily read DataFrames."""
+    """The shop's source tables, each read (and schema-checked) on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark = spark
+        self._dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_source(
+                self._spark, source_path(self._dir, name), schemas.SOURCE_SCHEMAS[name])
+        return self._tables[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._table("src_customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._table("src_products")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._table("src_orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self._table("src_order_items")
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    order_extracts: DataFrame
+    @property
+    def order_extracts(self) -> DataFrame:
+        return self._table("order_extracts")
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> ShopSources:
-    def rd(name: str) -> DataFrame:
-        return read_source(spark, source_path(source_dir, name), schemas.SOURCE_SCHEMAS[name])
-
-    return ShopSources(
-        customers=rd("src_customers"),
-        products=rd("src_products"),
-        orders=rd("src_orders"),
-        order_items=rd("src_order_items"),
-        order_extracts=rd("order_extracts"),
-    )
+    return ShopSources(spark, source_dir)
 
 
 def stream_source(
