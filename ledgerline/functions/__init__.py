@@ -6,7 +6,6 @@ from ledgerline.functions.columns import (
     clean_email,
     is_paid,
     line_amount,
-    money,
     money_sum,
     month_text,
     strip_spaces,
@@ -20,7 +19,6 @@ __all__ = [
     "clean_email",
     "is_paid",
     "line_amount",
-    "money",
     "money_sum",
     "month_text",
     "strip_spaces",

@@ -21,8 +21,7 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 # Paid orders carry exactly this status; case and padding count.
 PAID = "paid"
 
-# Money columns and their sums.
-MONEY_TYPE = "decimal(12,2)"
+# Type of every money sum: exact, and wide enough for any total.
 MONEY_SUM_TYPE = "decimal(38,2)"
 
 
@@ -80,10 +79,6 @@ def line_amount(price: Column | str = "item_price", qty: Column | str = "qty") -
     return _col(price) * _col(qty)
 
 
-def money(c: Column | str) -> Column:
-    return _col(c).cast(MONEY_SUM_TYPE)
-
-
 def money_sum(c: Column | str) -> Column:
     """Exact decimal sum, widened to decimal(38,2)."""
     return F.sum(_col(c)).cast(MONEY_SUM_TYPE)

@@ -56,10 +56,3 @@ SOURCE_SCHEMAS = {
     "src_order_items": ORDER_ITEMS,
     "order_extracts": ORDER_EXTRACTS,
 }
-
-RAW_SCHEMAS = {
-    "raw_customers": CUSTOMERS,
-    "raw_products": PRODUCTS,
-    "raw_orders": ORDERS,
-    "raw_order_items": ORDER_ITEMS,
-}
