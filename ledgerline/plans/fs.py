@@ -39,3 +39,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def first_file(spark: SparkSession, path: str, suffix: str = ".parquet") -> str | None:
+    """One data file directly under ``path`` (or ``path`` itself if it is one), else None."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    if fs.getFileStatus(p).isFile():
+        return path
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
+            return status.getPath().toString()
+    return None

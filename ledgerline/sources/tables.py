@@ -102,8 +102,16 @@ def stream_source(
 
     ``path`` may name the folder new files land in, or one Parquet file; a
     file is streamed through its parent folder with a name filter, because the
-    file stream source only lists folders.
+    file stream source only lists folders. A file already waiting there is
+    checked against ``schema`` first.
     """
+    from ledgerline.plans import fs
+
+    sample = fs.first_file(spark, path)
+    if sample is not None:
+        # Files already waiting must carry the fixed schema; the stream reads
+        # them with it, so a drifted file would otherwise show up as nulls.
+        check_schema(spark.read.parquet(sample).schema, schema, sample)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

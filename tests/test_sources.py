@@ -34,3 +34,20 @@ def test_extra_columns_are_ignored(spark, tmp_path):
                           F.lit("x").alias("warehouse_note")).write.parquet(path)
     df = read_source(spark, path, schemas.PRODUCTS)
     assert df.columns == ["product_id", "name", "category", "price"] and df.count() == 2
+
+
+def test_stream_refuses_a_landing_file_with_another_schema(spark, tmp_path):
+    from ledgerline.sources import stream_source
+
+    landing = str(tmp_path / "landing")
+    spark.range(2).select(F.col("id").alias("order_id")).write.parquet(landing)
+    with pytest.raises(SchemaMismatch, match="missing column extracted_at"):
+        stream_source(spark, landing, schemas.ORDER_EXTRACTS)
+
+
+def test_stream_accepts_an_empty_landing_folder(spark, tmp_path):
+    from ledgerline.sources import stream_source
+
+    landing = tmp_path / "empty-landing"
+    landing.mkdir()
+    assert stream_source(spark, str(landing), schemas.ORDER_EXTRACTS).isStreaming

@@ -32,8 +32,9 @@ def landing(spark):
 
 def _wave(spark, staged, folder, wave_filter):
     df = spark.read.parquet(staged).where(wave_filter)
-    (df.select(*schemas.ORDER_EXTRACTS.fieldNames()).repartition(16, "batch_id")
-     .write.mode("append").parquet(folder))
+    # The partition column comes back as int; write the feed with its fixed types.
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ORDER_EXTRACTS.fields]
+    df.select(*typed).repartition(16, "batch_id").write.mode("append").parquet(folder)
 
 
 def _run_twice(landing, job):
