@@ -16,14 +16,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from ledgerline.llm.pieces import MARK, Vocabulary, cut, default_model, read_vocabulary
 from ledgerline.llm.ragged import chunks, flat, spread
 
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
-PARTS_AT_ONCE = 50_000
+PARTS_AT_ONCE = 20_000
+IDS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 2 << 20
 
 
 def rank_scores(vocabulary: Vocabulary) -> np.ndarray:
@@ -194,14 +198,22 @@ class Unigram:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
-        bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        through = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        texts, row = [], 0
+        while row < len(ids):  # a few lists at once, as every byte takes some numbers on the way
+            before = through[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(through, before + IDS_AT_ONCE, side="right")))
+            texts += self._decode(ids.slice(row, stop - row), np.append(0, through[row:stop] - before))
+            row = stop
+        return pa.array(texts, pa.string())
+
+    def _decode(self, ids: pa.Array, bounds: np.ndarray) -> list[str | None]:
         values = ids.flatten().to_numpy(zero_copy_only=False)
         lengths = np.diff(self.spelled_at)[values]
         data = self.spelling[spread(self.spelled_at[:-1][values], lengths)].tobytes()
         ends = np.concatenate([[0], np.cumsum(lengths)])[bounds].tolist()
-        return pa.array([None if missing else data[a + (data[a:a + 1] == b" "):b].decode(errors="replace")
-                         for a, b, missing in zip(ends[:-1], ends[1:], ids.is_null().to_pylist(), strict=True)],
-                        pa.string())
+        return [None if missing else data[a + (data[a:a + 1] == b" "):b].decode(errors="replace")
+                for a, b, missing in zip(ends[:-1], ends[1:], ids.is_null().to_pylist(), strict=True)]
 
 
 def _mark_spaces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,7 +262,17 @@ def encode_documents(docs: DataFrame, model: str | None = None, ranked: bool = T
     on their own; other columns of ``docs`` are ignored. A text that holds the
     space mark itself decodes to a space there.
     """
-    encode, decode = codec(docs.sparkSession, model or default_model(), ranked)
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("piece_ids", encode("text"))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                        (decode("piece_ids") == F.col("text")).alias("restored"))
+    shared = docs.sparkSession.sparkContext.broadcast(_model(model or default_model(), ranked))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for texts in chunks(batch["text"], BYTES_AT_ONCE):  # ids go out before the next texts are encoded
+                ids = shared.value.encode(texts)
+                restored = pc.equal(shared.value.decode(ids), texts.cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(texts)), ids, restored], ["doc_id", "piece_ids", "restored"])
+                row += len(texts)
+
+    schema = StructType([docs.select("doc_id").schema[0], StructField("piece_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())])
+    coded = docs.select("doc_id", "text").mapInArrow(run, schema)
+    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
