@@ -32,9 +32,7 @@ from ledgerline.session import fresh_dir, stage_table
 from ledgerline.sources import read_sources
 from ledgerline.sources.tables import read_source, source_path
 
-# The cursor the shop's example runs start from (a new warehouse's first
-# increment, the incremental scan and the cursor preview); pass another as a
-# keyword.
+# The cursor of the preview of a next batch; pass another as a keyword.
 EXAMPLE_CURSOR = "2026-10-01 00:00:00"
 
 
@@ -221,8 +219,8 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # -- data quality --------------------------------------------------------
-def dq_email_gate(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
-    """The gate's row for raw customers; with ``enforce`` a failing gate raises."""
+def dq_email_gate(spark: SparkSession, source_dir: str, enforce: bool = True) -> DataFrame:
+    """The gate's row for raw customers; a failing gate raises unless ``enforce`` is off."""
     customers = read_sources(spark, source_dir).customers
     if enforce:
         quality.enforce_email_gate(customers)
@@ -279,8 +277,8 @@ def orders_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orders_before_signup(s.customers, s.orders)
 
 
-def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = False) -> DataFrame:
-    """The seventeen data tests on staging and marts built from the sources."""
+def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = True) -> DataFrame:
+    """The seventeen data tests on staging and marts; a failed one raises unless ``enforce`` is off."""
     s = read_sources(spark, source_dir)
     stg = {
         "stg_customers": staging.stg_customers(s.customers),
@@ -308,7 +306,7 @@ def source_full_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_incremental_scan(spark: SparkSession, source_dir: str,
-                            cursor_value: str = EXAMPLE_CURSOR) -> DataFrame:
+                            cursor_value: str = EPOCH) -> DataFrame:
     """Source orders strictly after the cursor; the filter reaches the Parquet scan."""
     orders = read_sources(spark, source_dir).orders
     return orders.where(F.col("order_ts") > ts_literal(cursor_value))
@@ -386,7 +384,7 @@ def full_refresh_order_items(spark: SparkSession, source_dir: str,
 
 def incremental_load_orders(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None,
-                            start_cursor: str = EXAMPLE_CURSOR) -> DataFrame:
+                            start_cursor: str = EPOCH) -> DataFrame:
     """Cursor increment of orders into raw orders.
 
     ``start_cursor`` is stored first only when the warehouse has no cursor
@@ -463,12 +461,11 @@ def build_marts(spark: SparkSession, source_dir: str,
 
 
 def daily_run(spark: SparkSession, source_dir: str, warehouse: str | None = None,
-              raise_on_failure: bool = False) -> DataFrame:
+              raise_on_failure: bool = True) -> DataFrame:
     """Run the daily job and report the row counts of what it published.
 
-    A failed gate or data test stops the job as it would in production; the
-    report then shows what had been published by that point. With
-    ``raise_on_failure`` the failure is raised instead.
+    A failed gate or data test stops the job and is raised. Without
+    ``raise_on_failure`` the report shows what had been published by then.
     """
     store = _store(spark, warehouse)
     s = read_sources(spark, source_dir)
@@ -498,7 +495,7 @@ SOURCE_FULL_SCAN_SQL = "SELECT order_id, product_id, qty, item_price FROM src_or
 
 SOURCE_INCREMENTAL_SCAN_SQL = """
 SELECT order_id, customer_id, order_ts, status FROM src_orders
-WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
+WHERE order_ts > TIMESTAMP '1970-01-01 00:00:00'
 """
 
 
@@ -512,11 +509,14 @@ def _stream_paths(spark: SparkSession, source_dir: str, warehouse: str | None):
 
 def stream_incremental_orders(spark: SparkSession, source_dir: str,
                               warehouse: str | None = None) -> DataFrame:
-    """Ingest extract files into raw orders exactly once each, late rows kept."""
+    """Ingest extract files exactly once each, late rows kept.
+
+    They have a table of their own, beside the raw orders of the batch loads.
+    """
     from ledgerline.streaming.ingest import ingest_order_files
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
-    return ingest_order_files(spark, landing, f"{root}/raw_orders", checkpoint)
+    return ingest_order_files(spark, landing, f"{root}/raw_orders_stream", checkpoint)
 
 
 def stream_dedup_extracts(spark: SparkSession, source_dir: str,

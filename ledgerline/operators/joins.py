@@ -26,10 +26,9 @@ DEFAULT_HOT_SHARE = 0.01
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so the check itself stays
-    cheap even when the answer is no.
+    Each task sends only its own count.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 # Rows looked at when searching a large fact table for hot keys.

@@ -26,13 +26,14 @@ from ledgerline.plans import fs
 from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 
-CURSOR_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 REPLAY_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("cursor_after", T.TimestampNTZType()),
 ])
-MERGE_LOG = T.StructType([T.StructField("batch_id", T.LongType())])
+MERGED_VERSIONS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("extracted_at", T.TimestampNTZType()),
+])
 
 
 # -- conforming ----------------------------------------------------------
@@ -56,6 +57,7 @@ def full_refresh(store: TableStore, name: str, source: DataFrame,
     included); timestamps become whole seconds. Returns the published table.
     """
     store.publish(name, conform(source, schema), sort_within=sort_key)
+    store.refresh_views(name)
     return store.read(name, schema)
 
 
@@ -95,7 +97,7 @@ def incremental_load_orders(store: TableStore, source_orders: DataFrame,
     batch = source_orders.select(*schemas.ORDERS.fieldNames()).where(
         F.col("order_ts") > ts_literal(cursor))
     staged_path, staged = _stage(store, batch, "orders-increment", schemas.ORDERS)
-    new_cursor = staged.agg(F.date_format(F.max("order_ts"), CURSOR_TEXT)).first()[0]
+    new_cursor = staged.agg(F.max("order_ts").cast("string")).first()[0]
     if new_cursor is not None:
         store.append_raw_orders(drop_loaded(conform_orders(staged), store.raw_orders()))
         store.write_cursor(new_cursor)
@@ -121,7 +123,9 @@ def replay_daily_loads(store: TableStore, extracts: DataFrame,
     """
     spark = store.spark
     log = store.read("orders_replay_log", REPLAY_LOG)
-    done = log.agg(F.max("batch_id")).first()[0]
+    # The log is written before the cursor, so after a crash between the two
+    # it alone says how far the load got.
+    done, logged_cursor = log.agg(F.max("batch_id"), F.max("cursor_after").cast("string")).first()
     pending = extracts.select(*schemas.ORDER_EXTRACTS.fieldNames())
     if done is not None:
         pending = pending.where(F.col("batch_id") > F.lit(done))
@@ -132,10 +136,10 @@ def replay_daily_loads(store: TableStore, extracts: DataFrame,
             return store.raw_orders()
         pending = pending.where(F.col("batch_id") <= F.lit(last))
     staged_path, staged = _stage(store, pending, "replay-batches", schemas.ORDER_EXTRACTS)
-    loaded, cursors = replay_cursor_load(staged, store.read_cursor())
+    loaded, cursors = replay_cursor_load(staged, logged_cursor or store.read_cursor())
     cursors_path, cursors = _stage(store, cursors.select("batch_id", "cursor_after"),
                                    "replay-cursors", REPLAY_LOG)
-    last_cursor = cursors.agg(F.date_format(F.max("cursor_after"), CURSOR_TEXT)).first()[0]
+    last_cursor = cursors.agg(F.max("cursor_after").cast("string")).first()[0]
     if last_cursor is not None:
         store.append_raw_orders(drop_loaded(conform_orders(loaded), store.raw_orders()))
         store.publish("orders_replay_log", log.unionByName(cursors).coalesce(1))
@@ -180,31 +184,28 @@ def backfill_date_range(store: TableStore, source_orders: DataFrame,
 
 
 def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
-    """Upsert every not-yet-applied extract batch into raw orders by order_id.
+    """Upsert delivered extract rows into raw orders by order_id.
 
-    Each order ends with its most recently extracted version. Applied batch
-    ids are logged after the rewrite, so reapplying a batch changes nothing.
+    Each order ends with its most recently extracted version, in whatever order
+    and pieces the batches arrive. The extraction time of every merged order is
+    kept beside the table; only a later version replaces a row. It is stored
+    after the rows, so a rerun after a crash merges the same rows again.
     """
-    log = store.read("orders_merge_log", MERGE_LOG)
-    if store.exists("orders_merge_log"):
-        applied = F.broadcast(log) if fits_broadcast(log) else log
-        pending = extracts.join(applied, "batch_id", "left_anti")
-    else:
-        pending = extracts
-    staged_path, staged = _stage(store, pending.select(*schemas.ORDER_EXTRACTS.fieldNames()),
-                                 "merge-batches", schemas.ORDER_EXTRACTS)
-    batches = staged.select("batch_id").distinct()
-    if batches.isEmpty():
-        fs.delete_own(store.spark, staged_path)
-        return store.raw_orders()
-    rank = F.struct("batch_id", "extracted_at")
-    latest = (staged.groupBy("order_id")
-              .agg(F.max_by(F.struct("customer_id", "order_ts", "status"), rank).alias("r"))
+    rank = F.struct("extracted_at", "batch_id")
+    latest = (extracts.groupBy("order_id")
+              .agg(F.max_by(F.struct("customer_id", "order_ts", "status", "extracted_at"), rank).alias("r"))
               .select("order_id", "r.*"))
-    raw = store.raw_orders_table
-    raw.upsert(conform_orders(latest))
-    raw.remove_scratch()
-    store.publish("orders_merge_log", log.unionByName(batches).coalesce(1))
+    merged = store.read("orders_merge_versions", MERGED_VERSIONS)
+    known = merged.select("order_id", F.col("extracted_at").alias("merged_at"))
+    newer = latest.join(known, "order_id", "left").where("merged_at IS NULL OR extracted_at > merged_at").drop("merged_at")
+    schema = T.StructType([*schemas.ORDERS.fields, MERGED_VERSIONS["extracted_at"]])
+    staged_path, staged = _stage(store, newer.select(*schema.fieldNames()), "merge-orders", schema)
+    if not staged.isEmpty():
+        raw = store.raw_orders_table
+        raw.upsert(conform_orders(staged))
+        raw.remove_scratch()
+        versions = merged.unionByName(staged.select("order_id", "extracted_at"))
+        store.publish("orders_merge_versions", versions.groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at")))
     fs.delete_own(store.spark, staged_path)
     return store.raw_orders()
 
@@ -225,7 +226,7 @@ def write_clustered_orders(orders: DataFrame, path: str, partitions: int | None
     rows = conform_orders(orders).withColumn("order_month", month_text("order_ts"))
     ranged = (rows.repartitionByRange(partitions, "order_ts", "order_id") if partitions
               else rows.repartitionByRange("order_ts", "order_id"))
-    (ranged.sortWithinPartitions("order_ts", "order_id")
+    (ranged.sortWithinPartitions("order_month", "order_ts", "order_id")
      .write.mode("errorifexists").partitionBy("order_month").parquet(path))
     return orders.sparkSession.read.schema(schemas.RAW_ORDERS_PARTITIONED).parquet(path)
 
@@ -243,13 +244,14 @@ def load_if_empty(store: TableStore, customers: DataFrame, products: DataFrame,
                   orders: DataFrame, order_items: DataFrame) -> bool:
     """Copy the four sources into empty targets; do nothing once customers has rows.
 
-    Returns True when the tables were written.
+    Returns True when the tables were written. Customers come last, so a run
+    that broke off is done again.
     """
     if store.exists("customers") and not store.read("customers").isEmpty():
         return False
     sources = {"customers": customers, "products": products, "orders": orders,
                "order_items": order_items}
-    for name, schema in TARGET_TABLES.items():
+    for name, schema in reversed(TARGET_TABLES.items()):
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         store.publish(name, sources[name].select(*cols))
     return True
@@ -278,7 +280,7 @@ FULL_REFRESH_ORDER_ITEMS_SQL = "SELECT order_id, product_id, qty, item_price FRO
 
 INCREMENTAL_LOAD_ORDERS_SQL = """
 SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status
-FROM src_orders WHERE order_ts > TIMESTAMP '2026-10-01 00:00:00'
+FROM src_orders WHERE order_ts > TIMESTAMP '1970-01-01 00:00:00'
 """
 
 MERGE_ORDERS_SQL = """

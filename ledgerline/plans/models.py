@@ -89,7 +89,8 @@ def model_counts(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def materialize_customers_view(store: TableStore) -> DataFrame:
-    """The stg_customers view over the latest raw customers version."""
+    """The stg_customers view over the latest raw customers version, also after later loads."""
+    store.on_publish("raw_customers", lambda: register_staging_views(store))
     return register_staging_views(store)["stg_customers"]
 
 

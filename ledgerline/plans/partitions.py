@@ -116,7 +116,8 @@ class MonthPartitionedTable:
         if not months:
             return
         current = self.read(with_month=True)
-        winners = changes.select(*self.schema.fieldNames())
+        # A stored key may be repeated; one row takes the place of all of them.
+        winners = changes.select(*self.schema.fieldNames()).dropDuplicates([key])
         kept = (current.where(F.col(MONTH).isin(months))
                 .join(changes.select(key), key, "left_anti").drop(MONTH))
         self.rewrite_months(kept.unionByName(winners), months)

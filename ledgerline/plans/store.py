@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ from ledgerline.plans.partitions import MonthPartitionedTable
 SUCCESS = "_SUCCESS"
 
 
+# Views of this session by warehouse and table: what registers them anew.
+VIEWS: dict[tuple[str, str], Callable[[], object]] = {}
+
+
 class TableStore:
     """Versioned tables, the raw orders log and small state under ``root``."""
 
@@ -84,6 +89,14 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def on_publish(self, name: str, register: Callable[[], object]) -> None:
+        """Call ``register`` after each refresh of ``name``, to point views at its new version."""
+        VIEWS.setdefault((self.root, name), register)
+
+    def refresh_views(self, name: str) -> None:
+        if (self.root, name) in VIEWS:
+            VIEWS[self.root, name]()
+
     def create_if_absent(self, name: str, schema: StructType) -> None:
         if not self.exists(name):
             self.publish(name, self.spark.createDataFrame([], schema).coalesce(1))
@@ -113,13 +126,16 @@ class TableStore:
 
     # -- the order load cursor --------------------------------------------
     def read_cursor(self, name: str = "orders_cursor", default: str = EPOCH) -> str:
-        """The stored cursor as 'yyyy-MM-dd HH:mm:ss.SSSSSS' text, or ``default``."""
+        """The stored cursor as 'yyyy-MM-dd HH:mm:ss.ffffff' text, or ``default``."""
         if not self.exists(name):
             return default
         row = (self.read(name, schemas.CURSOR)
-               .select(F.date_format("cursor", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("c"))
+               .select(F.col("cursor").cast("string").alias("c"))
                .first())
-        return row["c"] if row and row["c"] else default
+        if not row or not row["c"]:
+            return default
+        seconds, _, fraction = row["c"].partition(".")
+        return f"{seconds}.{fraction:0<6}"
 
     def write_cursor(self, value: str, name: str = "orders_cursor") -> None:
         df = self.spark.range(1).select(ts_literal(value).alias("cursor"))

@@ -203,3 +203,86 @@ def test_increment_job_continues_from_the_stored_cursor(spark, warehouse):
     stored = store.read_cursor()
     again = jobs.incremental_load_orders(spark, source, warehouse, start_cursor="1970-01-01 00:00:00")
     assert again.count() == first and store.read_cursor() == stored
+
+
+def test_new_warehouse_loads_every_order(spark, warehouse):
+    from ledgerline import jobs
+
+    source = data_dir("sf0.001")
+    assert jobs.incremental_load_orders(spark, source, warehouse).count() == jobs.stg_orders(spark, source).count()
+
+
+def _extract(spark, *rows):
+    when = lambda day: dt.datetime(2024, 3, day)
+    return spark.createDataFrame(
+        [(order, 1, when(1), status, when(day), batch) for order, status, day, batch in rows], schemas.ORDER_EXTRACTS)
+
+
+def test_merge_takes_any_order_of_arrival(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    status = lambda raw: sorted((r.order_id, r.status) for r in raw.collect())
+    loads.merge_orders(store, _extract(spark, (1, "paid", 3, 20240303)))
+    older = loads.merge_orders(store, _extract(spark, (1, "new", 2, 20240302)))
+    assert status(older) == [(1, "paid")]
+    # More rows of a batch that was merged before.
+    more = loads.merge_orders(store, _extract(spark, (2, "new", 3, 20240303)))
+    assert status(more) == [(1, "paid"), (2, "new")]
+
+
+def test_merge_replaces_repeated_rows_by_one(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    loads.append_orders(store, _extract(spark, *[(1, "new", 2, 20240302)] * 3))
+    raw = loads.merge_orders(store, _extract(spark, (1, "paid", 3, 20240303)))
+    assert [r.status for r in raw.collect()] == ["paid"]
+
+
+def test_clustered_files_are_sorted(spark, warehouse):
+    import pyarrow.parquet as pq
+
+    from ledgerline import jobs
+
+    loads.write_clustered_orders(jobs.stg_orders(spark, data_dir("sf0.001")), f"{warehouse}/sorted")
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{warehouse}/sorted") for f in names if f.endswith(".parquet")]
+    assert files
+    for file in files:
+        rows = pq.ParquetFile(file).read(columns=["order_ts", "order_id"]).to_pylist()
+        keys = [(r["order_ts"], r["order_id"]) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_view_follows_later_loads(spark, warehouse):
+    from ledgerline.plans import models
+
+    store = TableStore(spark, warehouse)
+    rows = [(i, "A", f"a{i}@example.com", dt.datetime(2024, 1, 1)) for i in range(5)]
+    loads.full_refresh(store, "raw_customers", spark.createDataFrame(rows[:2], schemas.CUSTOMERS), schemas.CUSTOMERS)
+    models.materialize_customers_view(store)
+    loads.full_refresh(store, "raw_customers", spark.createDataFrame(rows, schemas.CUSTOMERS), schemas.CUSTOMERS)
+    assert spark.table("stg_customers").count() == 5
+
+
+def test_cursor_in_a_clock_change_gap(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        store.write_cursor("2026-03-08 02:30:00.5")
+        assert store.read_cursor() == "2026-03-08 02:30:00.500000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_first_population_is_repeated_after_a_crash(spark, warehouse):
+    s = read_sources(spark, data_dir("sf0.001"))
+
+    class Broken(TableStore):
+        def publish(self, name, *args, **options):
+            if name == "orders":
+                raise OSError("made up for the test")
+            return super().publish(name, *args, **options)
+
+    with pytest.raises(OSError):
+        loads.load_if_empty(Broken(spark, warehouse), s.customers, s.products, s.orders, s.order_items)
+    store = TableStore(spark, warehouse)
+    assert loads.load_if_empty(store, s.customers, s.products, s.orders, s.order_items)
+    assert all(store.exists(name) for name in loads.TARGET_TABLES)

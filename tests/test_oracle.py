@@ -78,8 +78,13 @@ ORDERED = {"stream_sales_daily", "dm_sales_daily", "bi_revenue_trend", "bi_reven
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+# The test tables hold faults, so these would raise after making their report.
+REPORT_ONLY = {"dq_email_gate": {"enforce": False}, "dq_suite": {"enforce": False},
+               "daily_run": {"raise_on_failure": False}}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, name, folder):
     source = data_dir(folder)
-    df = getattr(jobs, name)(spark, source)
+    df = getattr(jobs, name)(spark, source, **REPORT_ONLY.get(name, {}))
     assert_same_rows(df, CASES[name], source, ordered=name in ORDERED)
