@@ -31,7 +31,7 @@ def test_paid_filter_and_pruning_reach_the_scan(spark):
 
 
 def test_cursor_filter_reaches_the_scan(spark):
-    plan = plan_of(jobs.source_incremental_scan(spark, data_dir("sf0.001")))
+    plan = plan_of(jobs.source_incremental_scan(spark, data_dir("sf0.001"), "2026-10-01 00:00:00"))
     assert "GreaterThan(order_ts,2026-10-01T00:00)" in plan
 
 
