@@ -1,4 +1,4 @@
-"""Command line: ``python -m ledgerline JOB SOURCE_DIR [--show N] [--master URL]``."""
+"""Command line: ``python -m ledgerline JOB SOURCE_DIR [--show N] [--master URL] [--warehouse DIR] [--start-cursor TIME]``."""
 
 from __future__ import annotations
 
@@ -22,9 +22,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--warehouse", help="folder that keeps the job's tables and cursor between runs")
+    parser.add_argument("--start-cursor", help="time after which a new warehouse loads orders")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    options = {k: v for k, v in (("warehouse", args.warehouse), ("start_cursor", args.start_cursor)) if v is not None}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
     spark = build_session(args.master)
-    getattr(jobs, args.job)(spark, args.source_dir).show(args.show, truncate=False)
+    job(spark, args.source_dir, **options).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":
