@@ -509,14 +509,11 @@ def _stream_paths(spark: SparkSession, source_dir: str, warehouse: str | None):
 
 def stream_incremental_orders(spark: SparkSession, source_dir: str,
                               warehouse: str | None = None) -> DataFrame:
-    """Ingest extract files exactly once each, late rows kept.
-
-    They have a table of their own, beside the raw orders of the batch loads.
-    """
+    """Ingest extract files into raw orders exactly once each, late rows kept."""
     from ledgerline.streaming.ingest import ingest_order_files
 
     landing, root, checkpoint = _stream_paths(spark, source_dir, warehouse)
-    return ingest_order_files(spark, landing, f"{root}/raw_orders_stream", checkpoint)
+    return ingest_order_files(TableStore(spark, root), landing, checkpoint)
 
 
 def stream_dedup_extracts(spark: SparkSession, source_dir: str,

@@ -6,6 +6,8 @@ warehouse can live in the cluster's shared storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,40 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``; empty when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that readers see whole or not at all; False if ``path`` exists."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        return False
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.exists(p) and fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -1,9 +1,8 @@
 """Load jobs: full refresh, cursor increment, batch replay, backfill, merge.
 
 Full refreshes publish a complete new version of a table at once. Orders go
-to the raw orders log, partitioned by month: increments append files, while
-backfills and merges rewrite only the month partitions they touch, from a
-staged copy (they read the partitions they replace).
+to the raw orders log, stored by month: increments append to it, while
+backfills and merges replace only the months they touch, in one commit.
 
 Every job is safe to rerun after a failure: appends skip orders already
 loaded, and the cursor is stored only after the rows it covers.
@@ -176,10 +175,9 @@ def backfill_date_range(store: TableStore, source_orders: DataFrame,
     lo, hi = ts_literal(start), ts_literal(end + dt.timedelta(days=1))
     months = _months_between(start, end)
     in_range = (F.col("order_ts") >= lo) & (F.col("order_ts") < hi)
-    current = store.raw_orders(with_month=True).where(F.col("order_month").isin(months))
-    kept = current.where(~in_range).drop("order_month")
     fresh = conform_orders(source_orders.where(in_range))
-    store.raw_orders_table.rewrite_months(kept.unionByName(fresh), months)
+    store.raw_orders_table.replace_months(
+        months, lambda stored: stored.where(~in_range).drop("order_month").unionByName(fresh))
     return store.raw_orders()
 
 
@@ -201,9 +199,7 @@ def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
     schema = T.StructType([*schemas.ORDERS.fields, MERGED_VERSIONS["extracted_at"]])
     staged_path, staged = _stage(store, newer.select(*schema.fieldNames()), "merge-orders", schema)
     if not staged.isEmpty():
-        raw = store.raw_orders_table
-        raw.upsert(conform_orders(staged))
-        raw.remove_scratch()
+        store.raw_orders_table.upsert(conform_orders(staged))
         versions = merged.unionByName(staged.select("order_id", "extracted_at"))
         store.publish("orders_merge_versions", versions.groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at")))
     fs.delete_own(store.spark, staged_path)

@@ -1,16 +1,22 @@
-"""A table partitioned by order month that supports append, rewrite and upsert.
+"""An order log stored in segments by month, changed by one small commit at a time.
 
-Appends add files and never touch existing ones. Rewrites and upserts
-replace only the month partitions they touch: the new content of those months
-is staged first (it is usually computed from them), then swapped in with one
-dynamic partition overwrite. The overwrite is not atomic across months, but
-rerunning it gives the same table.
+Every write adds a new folder, a segment, with one sub-folder for each order
+month it holds. What belongs to the table is said by the newest commit, a short
+list of segments and their months. Appending lists one segment more; replacing
+months lists a new segment in place of those months of the older ones. Files
+are never overwritten, so a job that breaks off leaves the table as it was,
+and a reader keeps the state it started with.
+
+A stream's micro-batch is committed together with its number, so a replayed
+micro-batch adds nothing.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,117 +25,118 @@ from pyspark.sql import types as T
 from ledgerline.functions import month_text
 from ledgerline.operators.joins import fits_broadcast
 from ledgerline.plans import fs
-from ledgerline.plans.scratch import stage_at
 
 MONTH = "order_month"
+# The month of rows without a time.
+NO_MONTH = "unknown"
 
 
 class MonthPartitionedTable:
-    """Rows with an ``order_ts`` column, stored partitioned by its month."""
+    """Rows with an ``order_ts`` column, stored by its month."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, scratch_root: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.full_schema = T.StructType(schema.fields + [T.StructField(MONTH, T.StringType())])
-        self.scratch_root = scratch_root.rstrip("/")
-        self._scratch_paths: list[str] = []
+        self.commits = posixpath.join(self.path, "_commits")
+
+    # -- commits -----------------------------------------------------------
+    def _current(self) -> tuple[int, dict]:
+        names = fs.list_files(self.spark, self.commits)
+        numbers = [int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()]
+        if not numbers:
+            return 0, {"segments": {}, "streams": {}}
+        return max(numbers), json.loads(fs.read_text(self.spark, self._commit_path(max(numbers))))
+
+    def _commit_path(self, number: int) -> str:
+        return posixpath.join(self.commits, f"{number:012d}.json")
+
+    def _commit(self, change: Callable[[dict], dict]) -> None:
+        """Store ``change`` of the newest state; start over if another writer was faster."""
+        while True:
+            number, state = self._current()
+            if fs.write_new(self.spark, self._commit_path(number + 1), json.dumps(change(state))):
+                return
 
     def create_if_absent(self) -> None:
-        if not fs.exists(self.spark, self.path):
-            (self.spark.createDataFrame([], self.full_schema).write
-             .partitionBy(MONTH).mode("errorifexists").parquet(self.path))
+        if not fs.exists(self.spark, self.commits):
+            self._commit(lambda state: state)
 
-    def read(self, with_month: bool = False) -> DataFrame:
-        self.create_if_absent()
-        df = self.spark.read.schema(self.full_schema).parquet(self.path)
-        return df if with_month else df.drop(MONTH)
+    def segment_count(self) -> int:
+        return len(self._current()[1]["segments"])
 
+    # -- reading -----------------------------------------------------------
+    def read(self, with_month: bool = False) -> DataFrame:
+        return self._rows(self._current()[1], with_month)
+
+    def _rows(self, state: dict, with_month: bool = True) -> DataFrame:
+        paths = [posixpath.join(self.path, f"segment={s}", f"{MONTH}={m}")
+                 for s, months in state["segments"].items() for m in months]
+        columns = (self.full_schema if with_month else self.schema).fieldNames()
+        if not paths:
+            return self.spark.createDataFrame([], self.full_schema).select(*columns)
+        stored = self.spark.read.schema(self.full_schema).option("basePath", self.path).parquet(*paths)
+        return stored.select(*columns)
+
+    # -- writing -----------------------------------------------------------
     def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.fieldNames()).withColumn(MONTH, month_text("order_ts"))
+        month = F.coalesce(month_text("order_ts"), F.lit(NO_MONTH))
+        return rows.select(*self.schema.fieldNames()).withColumn(MONTH, month)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add files for ``rows``; existing files are not touched.
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write ``rows`` to a new segment and return its name with its months.
 
         Rows are not shuffled by month (a month can be most of a batch, and
         one task per month would not scale); each task sorts its own rows by
         month and time and writes one file per month it holds.
         """
-        self.create_if_absent()
+        name = f"s-{uuid.uuid4().hex[:12]}"
+        path = posixpath.join(self.path, f"segment={name}")
         (self._with_month(rows).sortWithinPartitions(MONTH, "order_ts")
-         .write.mode("append").partitionBy(MONTH).parquet(self.path))
-
-    def _scratch(self, label: str) -> str:
-        return posixpath.join(self.scratch_root, f"{label}-{uuid.uuid4().hex[:12]}")
-
-    def stage(self, df: DataFrame, label: str, schema: T.StructType,
-              partition_by: str | None = None) -> tuple[str, DataFrame]:
-        path = self._scratch(label)
-        return path, stage_at(df, path, schema, partition_by)
-
-    def rewrite_months(self, new_rows: DataFrame, months: list[str]) -> None:
-        """Replace the listed months with ``new_rows`` (which must lie in them)."""
-        self.create_if_absent()
-        rows = self._with_month(new_rows).sortWithinPartitions(MONTH, "order_ts")
-        staged_path, staged = self.stage(rows, "month-rewrite", self.full_schema, MONTH)
-        present = {r[0] for r in staged.select(MONTH).distinct().collect()}
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.path))
-        for month in sorted(set(months) - present):
-            empty = self.spark.createDataFrame([], self.schema).coalesce(1)
-            empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
-        fs.delete_own(self.spark, staged_path)
-
-    def plan_upsert(self, rows: DataFrame, key: str = "order_id",
-                    version: str | None = None) -> DataFrame:
-        """Stage the changes an upsert of ``rows`` (one per key) would make.
-
-        Each change is a new row with the stored row it replaces (``old_*``
-        columns, null for an insert). With ``version``, a row only replaces a
-        stored row with a smaller version, so an older version arriving late
-        never wins and a repeated row is no change.
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(path))
+        months = [d.removeprefix(f"{MONTH}=") for d in fs.list_dirs(self.spark, path) if d.startswith(f"{MONTH}=")]
+        return {name: months} if months else {}
+
+    def append(self, rows: DataFrame, stream: str | None = None, epoch: int = 0) -> None:
+        """Add ``rows``; what is stored is not touched.
+
+        ``stream`` and ``epoch`` name a stream's micro-batch. One that was
+        committed before is skipped.
         """
-        self.create_if_absent()
-        keyed_path, keyed = self.stage(self._with_month(rows), "upsert-rows", self.full_schema)
-        current = self.read(with_month=True)
-        ids = keyed.select(key)
-        ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-        old = current.join(ids, key, "left_semi")
-        others = [f for f in self.full_schema.fields if f.name != key]
-        old_cols = [F.col(f.name).alias(f"old_{f.name}") for f in others]
-        changes = keyed.join(old.select(key, *old_cols), key, "left")
-        if version:
-            changes = changes.where(F.col(f"old_{version}").isNull()
-                                    | (F.col(version) > F.col(f"old_{version}")))
-        schema = T.StructType(
-            [f for f in self.full_schema.fields if f.name == key] + others
-            + [T.StructField(f"old_{f.name}", f.dataType) for f in others])
-        changes_path, changes = self.stage(changes, "upsert-changes", schema)
-        self._scratch_paths.extend([keyed_path, changes_path])
-        return changes
-
-    def apply_upsert(self, changes: DataFrame, key: str = "order_id") -> None:
-        """Rewrite the months holding the changed rows and the rows they replace."""
-        months = sorted(
-            r[0] for r in changes.select(F.explode(F.array(MONTH, f"old_{MONTH}")).alias("m"))
-            .where(F.col("m").isNotNull()).distinct().collect())
-        if not months:
+        if stream and self._current()[1]["streams"].get(stream, -1) >= epoch:
             return
-        current = self.read(with_month=True)
-        # A stored key may be repeated; one row takes the place of all of them.
-        winners = changes.select(*self.schema.fieldNames()).dropDuplicates([key])
-        kept = (current.where(F.col(MONTH).isin(months))
-                .join(changes.select(key), key, "left_anti").drop(MONTH))
-        self.rewrite_months(kept.unionByName(winners), months)
-
-    def upsert(self, rows: DataFrame, key: str = "order_id", version: str | None = None) -> DataFrame:
-        """Plan and apply an upsert; returns the applied changes."""
-        changes = self.plan_upsert(rows, key, version)
-        self.apply_upsert(changes, key)
-        return changes
-
-    def remove_scratch(self) -> None:
-        """Delete the scratch folders this object staged (after their last use)."""
-        for path in self._scratch_paths:
-            fs.delete_own(self.spark, path)
-        self._scratch_paths = []
+        added = self._write(rows)
+        self._commit(lambda state: {
+            "segments": state["segments"] | added,
+            "streams": state["streams"] | ({stream: epoch} if stream else {})})
+
+    def replace_months(self, months: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the stored rows of ``months`` (with their month) in their place.
+
+        The new rows must lie in these months. Rows that another writer appends
+        meanwhile stay.
+        """
+        _, before = self._current()
+        current = self._rows(before).where(F.col(MONTH).isin(months))
+        added = self._write(change(current))
+
+        def swap(state: dict) -> dict:
+            left = {s: [m for m in held if s not in before["segments"] or m not in months]
+                    for s, held in state["segments"].items()}
+            return state | {"segments": {s: held for s, held in left.items() if held} | added}
+
+        self._commit(swap)
+
+    def compact(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of all stored rows in their place, as one segment."""
+        months = {m for held in self._current()[1]["segments"].values() for m in held}
+        self.replace_months(sorted(months), change)
+
+    def upsert(self, rows: DataFrame, key: str = "order_id") -> None:
+        """Put ``rows`` (one per key, stored or cheap to compute) in the place of all rows with their keys."""
+        ids = rows.select(key)
+        ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+        old = self.read(with_month=True).join(ids, key, "left_semi").select(MONTH)
+        months = [r[0] for r in old.union(self._with_month(rows).select(MONTH)).distinct().collect()]
+        self.replace_months(months, lambda stored: stored.join(ids, key, "left_anti").drop(MONTH).unionByName(rows))

@@ -6,8 +6,8 @@ the newest version that has it. A job that fails midway therefore leaves the
 previous version readable, and readers never see a mix. Old versions are kept
 for readers still running; removing them is left to the operator.
 
-Raw orders are different: they are an append log partitioned by order month,
-so loads add files and backfills rewrite only the months they touch.
+Raw orders are different: they are a log stored by order month, to which loads
+and streams append, and of which backfills replace only the months they touch.
 """
 
 from __future__ import annotations
@@ -108,8 +108,7 @@ class TableStore:
 
     @property
     def raw_orders_table(self) -> MonthPartitionedTable:
-        return MonthPartitionedTable(self.spark, self.raw_orders_dir, schemas.ORDERS,
-                                     posixpath.join(self.root, "_scratch"))
+        return MonthPartitionedTable(self.spark, self.raw_orders_dir, schemas.ORDERS)
 
     def create_raw_orders_if_absent(self) -> None:
         self.raw_orders_table.create_if_absent()

@@ -8,10 +8,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.plans import fs
+from ledgerline.plans.partitions import MonthPartitionedTable
 from ledgerline.sources import stream_source
 
 SUCCESS = "_SUCCESS"
@@ -36,6 +36,26 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, *, sink_path: str |
     query.awaitTermination()
 
 
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name kept in ``checkpoint``, so that a stream started afresh gets a new one."""
+    path = posixpath.join(checkpoint, "stream_name")
+    fs.write_new(spark, path, uuid.uuid4().hex)
+    return fs.read_text(spark, path)
+
+
+def append_stream(spark: SparkSession, stream: DataFrame, checkpoint: str, table: MonthPartitionedTable,
+                  change: Callable[[DataFrame], DataFrame], after: Callable[[], None] | None = None) -> None:
+    """Append ``change`` of every new micro-batch to ``table``, exactly once each; then call ``after``."""
+    name = stream_name(spark, checkpoint)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        table.append(change(batch), name, epoch_id)
+        if after:
+            after()
+
+    run_until_caught_up(stream, checkpoint, each_batch=apply)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, posixpath.join(path, SUCCESS))
 
@@ -62,16 +82,6 @@ def write_once(df: DataFrame, epoch_folder: str) -> None:
         df.write.mode("errorifexists").parquet(attempt)
 
 
-def read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Union of every micro-batch's committed output under ``folder``."""
-    paths = [committed_attempt(spark, posixpath.join(folder, d))
-             for d in fs.list_dirs(spark, folder) if d.startswith("epoch=")]
-    paths = [p for p in paths if p]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def epoch_dir(folder: str, epoch_id: int) -> str:
     return posixpath.join(folder, f"epoch={epoch_id:012d}")
 

@@ -1,25 +1,25 @@
 """Ingest arriving order extract files into raw orders exactly once each.
 
-The file sink and the checkpoint together make the ingest exactly-once: each
-file is read in one micro-batch, and the sink's log lists only committed
-files, so readers never see a half-written batch. Rows are not filtered by
-time, so late rows are kept; nothing is deduplicated.
+The rows go to the same raw orders as those of the batch loads. A micro-batch
+is committed with its number, so after a restart no file is added twice and
+none is skipped. Rows are not filtered by time, so late rows are kept; nothing
+is deduplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ledgerline import schemas
 from ledgerline.operators.versions import conform_orders
-from ledgerline.streaming.common import extract_stream, run_until_caught_up
+from ledgerline.plans.store import TableStore
+from ledgerline.streaming.common import append_stream, extract_stream
 
 
-def ingest_order_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
+def ingest_order_files(store: TableStore, landing: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = conform_orders(extract_stream(spark, landing, max_files_per_trigger))
-    run_until_caught_up(stream, checkpoint, sink_path=target)
-    return spark.read.schema(schemas.ORDERS).parquet(target)
+    append_stream(store.spark, extract_stream(store.spark, landing, max_files_per_trigger), checkpoint,
+                  store.raw_orders_table, conform_orders)
+    return store.raw_orders()
 
 
 STREAM_INCREMENTAL_ORDERS_SQL = """

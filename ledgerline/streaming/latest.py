@@ -1,129 +1,61 @@
 """Keep the latest extracted version of every order, and figures derived from it.
 
-Each micro-batch is reduced to one row per order (its latest extraction),
-then upserted into a month-partitioned target by order_id, where a row only
-replaces an older extraction. The upsert is planned first: the changes it
-would make (new row beside the row it replaces) are staged, and jobs that
-maintain totals record their deltas from those changes under the micro-batch's
-epoch before the target is rewritten. A replayed micro-batch finds its deltas
-already recorded and only finishes the rewrite, which is idempotent.
+Each micro-batch is reduced to one row per order, its latest extraction, and
+appended to a log of versions, so its cost does not depend on how many orders
+there are. Readers fold the log to the newest version of each order; a version
+that arrives late therefore never wins. Once the log has many segments, the
+folded rows take its place.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.functions import is_paid, line_amount, money_sum, whole_second
-from ledgerline.operators.joins import fits_broadcast
+from ledgerline.functions import whole_second
+from ledgerline.operators import marts
+from ledgerline.operators.versions import latest_versions
 from ledgerline.plans.partitions import MonthPartitionedTable
-from ledgerline.streaming.common import (
-    epoch_dir,
-    extract_stream,
-    latest_in_batch,
-    read_epochs,
-    run_until_caught_up,
-    write_once,
-)
+from ledgerline.streaming.common import append_stream, extract_stream, latest_in_batch
 
 LATEST_SCHEMA = T.StructType(schemas.ORDERS.fields + [
     T.StructField("extracted_at", T.TimestampNTZType())])
-
-STATUS_DELTAS = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("orders", T.LongType()),
-])
-
-SALES_DELTAS = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("revenue", T.DecimalType(38, 2)),
-])
-
-
-def latest_table(spark: SparkSession, root: str) -> MonthPartitionedTable:
-    return MonthPartitionedTable(spark, posixpath.join(root, "latest_orders"), LATEST_SCHEMA,
-                                 posixpath.join(root, "_scratch"))
-
-
-def _maintain(spark: SparkSession, landing: str, root: str, checkpoint: str,
-              deltas: Callable[[DataFrame], DataFrame] | None,
-              max_files_per_trigger: int | None) -> MonthPartitionedTable:
-    table = latest_table(spark, root)
-    table.create_if_absent()
-    delta_dir = posixpath.join(root, "deltas")
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_in_batch(batch).select(
-            "order_id", "customer_id", whole_second("order_ts").alias("order_ts"),
-            "status", "extracted_at")
-        changes = table.plan_upsert(latest, "order_id", "extracted_at")
-        if deltas is not None:
-            write_once(deltas(changes).coalesce(1), epoch_dir(delta_dir, epoch_id))
-        table.apply_upsert(changes, "order_id")
-        table.remove_scratch()
-
-    run_until_caught_up(extract_stream(spark, landing, max_files_per_trigger), checkpoint,
-                        each_batch=apply)
-    return table
+# The log is folded when it has more segments than this.
+MAX_SEGMENTS = 50
 
 
 def latest_order_status(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """The latest extracted version of every order seen so far."""
-    return _maintain(spark, landing, root, checkpoint, None, max_files_per_trigger).read()
+    table = MonthPartitionedTable(spark, posixpath.join(root, "latest_orders"), LATEST_SCHEMA)
+
+    def versions(batch: DataFrame) -> DataFrame:
+        return latest_in_batch(batch).withColumn("order_ts", whole_second("order_ts"))
 
+    def fold() -> None:
+        if table.segment_count() > max_segments:
+            table.compact(lambda stored: latest_versions(stored.select(*LATEST_SCHEMA.fieldNames())))
 
-def _status_deltas(changes: DataFrame) -> DataFrame:
-    plus = changes.select("status", F.lit(1).cast("bigint").alias("orders"))
-    minus = changes.where(F.col("old_extracted_at").isNotNull()).select(
-        F.col("old_status").alias("status"), F.lit(-1).cast("bigint").alias("orders"))
-    return plus.unionByName(minus).groupBy("status").agg(F.sum("orders").alias("orders"))
+    append_stream(spark, extract_stream(spark, landing, max_files_per_trigger), checkpoint, table, versions, fold)
+    return latest_versions(table.read())
 
 
 def orders_by_status(spark: SparkSession, landing: str, root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders per exact status, each order counted once under its latest status."""
-    _maintain(spark, landing, root, checkpoint, _status_deltas, max_files_per_trigger)
-    deltas = read_epochs(spark, posixpath.join(root, "deltas"), STATUS_DELTAS)
-    return (deltas.groupBy("status").agg(F.sum("orders").alias("order_count"))
-            .where(F.col("order_count") > 0))
-
-
-def _sales_deltas(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def deltas(changes: DataFrame) -> DataFrame:
-        ids = changes.select("order_id")
-        ids = F.broadcast(ids) if fits_broadcast(ids) else ids
-        values = (items.join(ids, "order_id", "left_semi").groupBy("order_id")
-                  .agg(money_sum(line_amount()).alias("value")))
-        c = changes.join(values, "order_id", "left")
-        has_lines = F.col("value").isNotNull()
-        plus = c.where(is_paid("status") & has_lines).select(
-            F.to_date("order_ts").alias("date"), F.lit(1).cast("bigint").alias("orders"),
-            F.col("value").alias("revenue"))
-        minus = c.where(is_paid("old_status") & has_lines).select(
-            F.to_date("old_order_ts").alias("date"), F.lit(-1).cast("bigint").alias("orders"),
-            (-F.col("value")).cast("decimal(38,2)").alias("revenue"))
-        return (plus.unionByName(minus).groupBy("date")
-                .agg(F.sum("orders").alias("orders"), money_sum("revenue").alias("revenue")))
-
-    return deltas
+    latest = latest_order_status(spark, landing, root, checkpoint, max_files_per_trigger)
+    return latest.groupBy("status").agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def sales_daily(spark: SparkSession, landing: str, items: DataFrame, root: str,
                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily paid orders and revenue by each order's current status, lines static."""
-    _maintain(spark, landing, root, checkpoint, _sales_deltas(items), max_files_per_trigger)
-    deltas = read_epochs(spark, posixpath.join(root, "deltas"), SALES_DELTAS)
-    return (deltas.groupBy("date")
-            .agg(F.sum("orders").alias("total_orders"), money_sum("revenue").alias("total_revenue"))
-            .where(F.col("total_orders") > 0)
-            .orderBy("date"))
+    return marts.sales_daily(latest_order_status(spark, landing, root, checkpoint, max_files_per_trigger), items)
 
 
 _LATEST_SQL = """

@@ -286,3 +286,24 @@ def test_first_population_is_repeated_after_a_crash(spark, warehouse):
     store = TableStore(spark, warehouse)
     assert loads.load_if_empty(store, s.customers, s.products, s.orders, s.order_items)
     assert all(store.exists(name) for name in loads.TARGET_TABLES)
+
+
+@pytest.mark.parametrize("change", ["backfill", "merge"])
+def test_broken_month_change_loses_nothing(spark, warehouse, change, monkeypatch):
+    from ledgerline.plans import partitions
+
+    store = TableStore(spark, warehouse)
+    loads.append_orders(store, _extract(spark, (1, "new", 2, 20240302), (2, "new", 2, 20240302)))
+    before = _rows(store.raw_orders())
+    newer = _extract(spark, (1, "paid", 3, 20240303))
+    run = {"merge": lambda: loads.merge_orders(store, newer),
+           "backfill": lambda: loads.backfill_date_range(store, newer, "2024-03-01", "2024-03-01")}[change]
+    with monkeypatch.context() as broken:
+        def fail(*_):
+            raise OSError("made up for the test")
+        broken.setattr(partitions.fs, "write_new", fail)
+        with pytest.raises(OSError):
+            run()
+    assert _rows(store.raw_orders()) == before
+    got = sorted((r.order_id, r.status) for r in run().collect())
+    assert got == ([(1, "paid"), (2, "new")] if change == "merge" else [(1, "paid")])

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.plans import loads
+from ledgerline.plans.store import TableStore
 from ledgerline.sources import read_source
 from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
@@ -49,7 +51,7 @@ def _run_twice(landing, job):
 
 def test_ingest_restart_loads_each_file_once(landing):
     out = _run_twice(landing, lambda s, f, w, **k: ingest.ingest_order_files(
-        s, f, f"{w}/raw", f"{w}/cp", **k))
+        TableStore(s, w), f, f"{w}/cp", **k))
     assert_same_rows(out, ingest.STREAM_INCREMENTAL_ORDERS_SQL, data_dir("sf0.01"))
 
 
@@ -67,6 +69,30 @@ def test_latest_status_restart(landing):
     assert_same_rows(out, latest.STREAM_LATEST_ORDER_STATUS_SQL, data_dir("sf0.01"))
 
 
+def test_latest_status_with_a_folded_log(landing):
+    out = _run_twice(landing, lambda s, f, w, **k: latest.latest_order_status(
+        s, f, w, f"{w}/cp", max_segments=1, **k))
+    assert_same_rows(out, latest.STREAM_LATEST_ORDER_STATUS_SQL, data_dir("sf0.01"))
+
+
+def test_stream_and_batch_share_raw_orders(landing, warehouse):
+    spark, _, staged, cut = landing
+    feed = tempfile.mkdtemp(prefix="feed-")
+    _wave(spark, staged, feed, F.col("batch_id") < cut)
+    store = TableStore(spark, warehouse)
+    streamed = ingest.ingest_order_files(store, feed, f"{warehouse}/cp").count()
+    batch = spark.read.schema(schemas.ORDER_EXTRACTS).parquet(feed).limit(50)
+    assert loads.append_orders(store, batch).count() == streamed + 50
+
+
+def test_replayed_micro_batch_adds_nothing(spark, warehouse):
+    table = TableStore(spark, warehouse).raw_orders_table
+    rows = spark.createDataFrame([(1, 1, None, "new")], schemas.ORDERS)
+    for epoch in (0, 0, 1):
+        table.append(rows, "feed", epoch)
+    assert table.read().count() == 2
+
+
 def test_orders_by_status_restart(landing):
     out = _run_twice(landing, lambda s, f, w, **k: latest.orders_by_status(
         s, f, w, f"{w}/cp", **k))
