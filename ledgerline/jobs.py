@@ -11,6 +11,9 @@ Run one from the command line with ``python -m ledgerline JOB SOURCE_DIR``.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,11 @@ from ledgerline.operators import (
     staging,
     versions,
 )
-from ledgerline.plans import daily, loads, models
+from ledgerline.plans import daily, fs, history, loads, models, quarantine
+from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
-from ledgerline.session import fresh_dir, stage_table
-from ledgerline.sources import read_sources
+from ledgerline.session import fresh_dir
+from ledgerline.sources import generate, read_sources
 from ledgerline.sources.tables import read_source, source_path
 
 # The cursor of the preview of a next batch; pass another as a keyword.
@@ -92,8 +96,6 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of every source table, repeated and null-bearing rows included."""
-    from functools import reduce
-
     parts = [
         read_source(spark, source_path(source_dir, name), schema)
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -202,6 +204,11 @@ def bi_customer_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.customer_insights(dm_customers_orders(spark, source_dir))
 
 
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard table: paying customers and their revenue by month of first paid order."""
+    return dashboards.customer_cohorts(dm_customers_orders(spark, source_dir))
+
+
 def top_spenders(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest paid spend, ranked."""
     return dashboards.top_spenders(dm_customers_orders(spark, source_dir), n)
@@ -286,17 +293,19 @@ def dq_suite(spark: SparkSession, source_dir: str, enforce: bool = True) -> Data
         "stg_orders": staging.stg_orders(s.orders),
         "stg_order_items": staging.stg_order_items(s.order_items),
     }
-    # The marts are small and each feeds several tests: compute them once and
-    # keep them in the shared folder, as the daily job publishes them.
-    computed = models.compute_marts(stg)
-    names = list(computed)
-    staged = daily.run_together(*[(lambda n=n: stage_table(computed[n], n)) for n in names])
-    marts_once = dict(zip(names, staged))
-    built = {**stg, **marts_once}
-    report = quality.data_tests(*[built[m] for m in models.STAGING_MODELS + models.MART_MODELS])
-    if enforce:
-        quality.assert_tests_passed(report)
-    return report
+    # Each mart feeds several tests, so they are stored once, as the daily job
+    # publishes them, and removed when the report's few rows are there.
+    paths = {n: fresh_dir(spark, n) for n in models.MART_MODELS}
+    try:
+        with models.computed_marts(stg) as computed:
+            stored = daily.run_together(*[(lambda n=n: stage_at(computed[n], paths[n])) for n in paths])
+        built = {**stg, **dict(zip(paths, stored))}
+        report = quality.data_tests(*[built[m] for m in models.STAGING_MODELS + models.MART_MODELS])
+        rows = quality.assert_tests_passed(report) if enforce else report.collect()
+    finally:
+        for path in paths.values():
+            fs.delete_own(spark, path)
+    return spark.createDataFrame(rows, report.schema)
 
 
 # -- sources, versions and cursor audits ---------------------------------
@@ -412,6 +421,48 @@ def merge_orders(spark: SparkSession, source_dir: str,
                               read_sources(spark, source_dir).order_extracts)
 
 
+def snapshot_orders(spark: SparkSession, source_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
+    """Full history of every order: each buyer, time and status with the period it held."""
+    return history.snapshot_orders(_store(spark, warehouse), read_sources(spark, source_dir).order_extracts)
+
+
+def incremental_load_order_items(spark: SparkSession, source_dir: str,
+                                 warehouse: str | None = None) -> DataFrame:
+    """Load new orders, then only the lines of orders that have none yet."""
+    store = _store(spark, warehouse)
+    s = read_sources(spark, source_dir)
+    loads.incremental_load_orders(store, s.orders)
+    return loads.load_new_order_lines(store, s.order_items)
+
+
+def load_with_quarantine(spark: SparkSession, source_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    """Load the source tables under their constraints; rows that break one are set aside with the reason."""
+    s = read_sources(spark, source_dir)
+    return quarantine.load_with_quarantine(_store(spark, warehouse), s.customers, s.products, s.orders, s.order_items)
+
+
+def gen_shop_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                    factor: float = 1, seed: int = 1, as_of: str = "2026-12-31 00:00:00") -> DataFrame:
+    """Synthetic shop tables with ``factor`` times the rows of the source tables, for load tests."""
+    store, s = _store(spark, warehouse), read_sources(spark, source_dir)
+    size = lambda table: round(factor * table.count())
+    n_customers, n_products = size(s.customers), size(s.products)
+    days = (dt.datetime.fromisoformat(as_of) - dt.datetime(2020, 1, 1)).days
+    make = {
+        "customers": lambda: generate.gen_customers(spark, n_customers, as_of, 4 * seed, days=days),
+        "products": lambda: generate.gen_products(spark, n_products, 4 * seed + 1),
+        "orders": lambda: generate.gen_orders(spark, size(s.orders) if n_products else 0, n_customers, as_of, 4 * seed + 2),
+        "order_items": lambda: generate.gen_order_items(store.read("orders"), store.read("products"), n_products, 4 * seed + 3),
+    }
+    for name, rows in make.items():
+        store.publish(name, rows())
+    tables = [store.read(name).withColumn("table_name", F.lit(name)) for name in make]
+    columns = dict.fromkeys(c for name in make for c in loads.TARGET_TABLES[name].fieldNames())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).select("table_name", *columns)
+
+
 def raw_sorted_write(spark: SparkSession, source_dir: str,
                      warehouse: str | None = None) -> DataFrame:
     """Write raw orders partitioned by month, each file a narrow sorted time range."""

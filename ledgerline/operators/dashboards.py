@@ -59,6 +59,16 @@ def customer_insights(customers_orders: DataFrame, n: int | None = None) -> Data
     return out.select("full_name", "total_orders", "total_spend")
 
 
+def customer_cohorts(customers_orders: DataFrame) -> DataFrame:
+    """Paying customers and all their revenue by the month of their first paid order."""
+    month = F.trunc(F.to_date("first_order_date"), "month")
+    return (
+        customers_orders.where(F.col("total_orders") > 0).groupBy(month.alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("paid_customers"), money_sum("total_spend").alias("total_revenue"))
+        .orderBy("cohort_month")
+    )
+
+
 def top_spenders(customers_orders: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest spend, ranked 1 to ``n``.
 
@@ -130,3 +140,13 @@ SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id) AS INTEGE
        customer_id, full_name, total_spend
 FROM ({_customers_sql()}) ORDER BY total_spend DESC, customer_id LIMIT 100
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH paid AS (SELECT * FROM src_orders WHERE status = 'paid'),
+f AS (SELECT customer_id, CAST(date_trunc('month', min(order_ts)) AS DATE) AS cohort_month FROM paid GROUP BY 1),
+v AS (SELECT p.customer_id, sum(i.item_price * i.qty) AS spend FROM paid p JOIN src_order_items i USING (order_id) GROUP BY 1)
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS paid_customers,
+       CAST(sum(coalesce(spend, 0)) AS DECIMAL(38,2)) AS total_revenue
+FROM src_customers JOIN f USING (customer_id) LEFT JOIN v USING (customer_id)
+GROUP BY 1 ORDER BY 1
+"""

@@ -30,63 +30,56 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def order_category_totals(items: DataFrame, products: DataFrame, **join_options) -> DataFrame:
-    """Per (order, trimmed category): units, amount and lines, in one pass over the lines.
+def paid_line_totals(orders: DataFrame, items: DataFrame, products: DataFrame, **join_options) -> DataFrame:
+    """Units and amount of the paid order lines per order and trimmed category, with buyer and day.
 
-    Lines whose product is unknown are kept with ``known_product`` false: they
-    count towards order totals but not towards any category. Every mart can
-    be derived from this table, so the order lines (the largest table) are
-    shuffled once for all of them.
+    Each mart follows from this table by one grouping, so the order lines (the
+    largest table) meet the orders once for all of them. Lines whose product
+    is unknown have ``known_product`` false: they count towards orders but not
+    towards any category.
     """
     categories = stg_products(products).select(
         "product_id", "category", F.lit(True).alias("known_product"))
     lines = join_dimension(items.select("order_id", "product_id", "qty", "item_price"),
                            categories, "product_id", "left", **join_options)
-    return lines.groupBy(
-        "order_id", "category",
+    paid = paid_orders(orders).select("order_id", "customer_id", F.to_date("order_ts").alias("date"))
+    return lines.join(paid, "order_id").groupBy(
+        "order_id", "customer_id", "date", "category",
         F.coalesce("known_product", F.lit(False)).alias("known_product"),
-    ).agg(
-        F.sum("qty").cast("bigint").alias("qty"),
-        money_sum(line_amount()).alias("amount"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
+    ).agg(F.sum("qty").cast("bigint").alias("qty"), money_sum(line_amount()).alias("amount"))
 
 
-def totals_from_categories(category_totals: DataFrame) -> DataFrame:
-    """``order_totals`` derived from ``order_category_totals``."""
-    return category_totals.groupBy("order_id").agg(
-        money_sum("amount").alias("order_value"),
-        F.sum("n_lines").alias("n_lines"),
-    )
+def sales_daily_from_totals(totals: DataFrame) -> DataFrame:
+    """The daily mart from ``paid_line_totals``."""
+    return totals.groupBy("date").agg(
+        F.count_distinct("order_id").alias("total_orders"), money_sum("amount").alias("total_revenue")).orderBy("date")
 
 
-def sales_by_category_from_totals(orders: DataFrame, category_totals: DataFrame) -> DataFrame:
-    """The category mart from ``order_category_totals``."""
-    paid = paid_orders(orders).select("order_id")
+def sales_by_category_from_totals(totals: DataFrame) -> DataFrame:
+    """The category mart from ``paid_line_totals``."""
     return (
-        category_totals.where(F.col("known_product")).join(paid, "order_id")
-        .groupBy("category")
+        totals.where("known_product").groupBy("category")
         .agg(F.sum("qty").cast("bigint").alias("total_qty_sold"),
              money_sum("amount").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("category"))
     )
 
 
-def paid_order_values(orders: DataFrame, items: DataFrame,
-                      totals: DataFrame | None = None) -> DataFrame:
-    """One row per paid order row that has lines: its time, buyer and value.
+def customer_revenue_from_totals(totals: DataFrame) -> DataFrame:
+    """``customer_revenue`` from ``paid_line_totals``."""
+    return totals.groupBy("customer_id").agg(money_sum("amount").alias("total_spend"))
 
-    ``totals`` may pass in ``order_totals(items)`` computed once and shared by
-    several marts, so the largest table is aggregated only once.
-    """
+
+def paid_order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per paid order row that has lines: its time, buyer and value."""
     paid = paid_orders(orders).select("order_id", "customer_id", "order_ts")
-    return paid.join(order_totals(items) if totals is None else totals, "order_id")
+    return paid.join(order_totals(items), "order_id")
 
 
-def sales_daily(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Paid orders with lines and their revenue per calendar day, by day."""
     per_order = (
-        paid_order_values(orders, items, totals)
+        paid_order_values(orders, items)
         .withColumn("date", F.to_date("order_ts"))
         .groupBy("order_id", "date")
         .agg(F.sum("order_value").alias("order_value"))
@@ -129,30 +122,30 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_revenue(orders: DataFrame, items: DataFrame,
-                     totals: DataFrame | None = None) -> DataFrame:
+def customer_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per buyer: exact spend over the lines of paid orders."""
     return (
-        paid_order_values(orders, items, totals)
+        paid_order_values(orders, items)
         .groupBy("customer_id")
         .agg(money_sum("order_value").alias("total_spend"))
     )
 
 
 def customers_orders(customers: DataFrame, orders: DataFrame, items: DataFrame,
-                     unmatched: str = "defaults", totals: DataFrame | None = None) -> DataFrame:
+                     unmatched: str = "defaults", revenue: DataFrame | None = None) -> DataFrame:
     """Every customer with paid-order count, spend and first and last paid time.
 
     ``unmatched="defaults"`` shows 0, 0.00 and the epoch for customers without
     paid activity; ``unmatched="null"`` gives standard outer-join nulls.
-    Orders of unknown customers are ignored.
+    Orders of unknown customers are ignored. ``revenue`` may pass in
+    ``customer_revenue(orders, items)`` where it is at hand.
     """
     if unmatched not in ("defaults", "null"):
         raise ValueError("unmatched must be 'defaults' or 'null'")
     people = stg_customers(customers).select("customer_id", "full_name", "email")
     joined = (
         people.join(customer_order_stats(orders), "customer_id", "left")
-        .join(customer_revenue(orders, items, totals), "customer_id", "left")
+        .join(customer_revenue(orders, items) if revenue is None else revenue, "customer_id", "left")
     )
     if unmatched == "defaults":
         epoch = ts_literal(DEFAULT_TIME)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED_STATUSES = ("new", "paid", "cancelled")
@@ -87,20 +87,10 @@ def enforce_email_gate(raw_customers: DataFrame,
 
 def range_checks(products: DataFrame, items: DataFrame) -> DataFrame:
     """Rows breaking price >= 0, qty > 0 and item_price >= 0; nulls pass."""
-    p = products.agg(F.count_if(F.col("price") < 0).alias("price_non_negative"))
-    i = items.agg(
-        F.count_if(F.col("qty") <= 0).alias("qty_positive"),
-        F.count_if(F.col("item_price") < 0).alias("item_price_non_negative"),
-    )
-    rows = (
-        p.select(F.lit("price_non_negative").alias("check_name"),
-                 F.col("price_non_negative").alias("failures"))
-        .unionByName(i.select(F.lit("qty_positive").alias("check_name"),
-                              F.col("qty_positive").alias("failures")))
-        .unionByName(i.select(F.lit("item_price_non_negative").alias("check_name"),
-                              F.col("item_price_non_negative").alias("failures")))
-    )
-    return rows.select("check_name", "failures", (F.col("failures") == 0).alias("passed"))
+    rows = _counts(products, "products", {("price", "price_non_negative"): F.count_if(F.col("price") < 0)}).unionByName(
+        _counts(items, "order_items", {("qty", "qty_positive"): F.count_if(F.col("qty") <= 0),
+                                       ("item_price", "item_price_non_negative"): F.count_if(F.col("item_price") < 0)}))
+    return rows.select(F.col("test").alias("check_name"), "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def email_collisions(customers: DataFrame) -> DataFrame:
@@ -123,58 +113,51 @@ def email_collisions(customers: DataFrame) -> DataFrame:
 
 
 # -- report checks -------------------------------------------------------
-def _report_row(model: str, column: str, test: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"), F.col("failures").cast("bigint").alias("failures"),
-    )
+def _counts(df: DataFrame, model: str, counts: dict[tuple[str, str], Column]) -> DataFrame:
+    """One report row for each (column, test) with its aggregate, all from one scan of ``df``."""
+    rows = [F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                     F.coalesce(count, F.lit(0)).cast("bigint").alias("failures"))
+            for (column, test), count in counts.items()]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _repeats(column: str) -> Column:
+    return F.count_if(F.col(column).isNotNull() & (F.col("n") > 1))
+
+
+def _per_value(df: DataFrame, column: str) -> DataFrame:
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
-    return _report_row(model, column, "unique",
-                       repeated_values(df, column).agg(F.count(F.lit(1)).alias("failures")))
+    return _counts(_per_value(df, column), model, {(column, "unique"): _repeats(column)})
 
 
-def count_unique_and_null_failures(df: DataFrame, model: str, column: str) -> list[DataFrame]:
+def count_unique_and_null_failures(df: DataFrame, model: str, column: str) -> DataFrame:
     """``unique`` and ``not_null`` failures of one column from a single grouping.
 
-    Grouping by the column (partially aggregated before the shuffle) yields
-    both answers: the null group holds the null rows, and every other group
-    with more than one row is a repeated value.
+    The null group holds the null rows, and every other group with more than
+    one row is a repeated value.
     """
-    groups = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    both = groups.agg(
-        F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)).alias("repeated"),
-        F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-    )
-    return [
-        _report_row(model, column, "unique", both.select(F.col("repeated").alias("failures"))),
-        _report_row(model, column, "not_null", both.select(F.col("nulls").alias("failures"))),
-    ]
+    return _counts(_per_value(df, column), model, {
+        (column, "unique"): _repeats(column),
+        (column, "not_null"): F.sum(F.when(F.col(column).isNull(), F.col("n")))})
 
 
-def count_null_failures(df: DataFrame, model: str, columns: list[str]) -> list[DataFrame]:
-    """not_null failures for several columns of one table in one scan."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return [
-        _report_row(model, c, "not_null", counts.select(F.col(c).alias("failures")))
-        for c in columns
-    ]
+def null_counts(columns: list[str]) -> dict[tuple[str, str], Column]:
+    return {(c, "not_null"): F.count_if(F.col(c).isNull()) for c in columns}
 
 
-def count_accepted_failures(df: DataFrame, model: str, column: str,
-                            accepted: tuple[str, ...] = ACCEPTED_STATUSES) -> DataFrame:
-    return _report_row(
-        model, column, "accepted_values",
-        unaccepted_values(df, column, accepted).agg(F.count(F.lit(1)).alias("failures")))
+def unaccepted_count(column: str, accepted: tuple[str, ...] = ACCEPTED_STATUSES) -> dict[tuple[str, str], Column]:
+    """Number of different values outside ``accepted``."""
+    return {(column, "accepted_values"): F.count_distinct(F.when(~F.col(column).isin(*accepted), F.col(column)))}
 
 
 def count_orphan_failures(child: DataFrame, parent: DataFrame, model: str,
                           column: str, parent_key: str | None = None) -> DataFrame:
-    return _report_row(
-        model, column, "relationships",
-        orphan_rows(child.select(column), parent, column, parent_key)
-        .agg(F.count(F.lit(1)).alias("failures")))
+    """Child rows without a parent, counted per key first, so that a frequent key is one row in the join."""
+    orphans = orphan_rows(_per_value(child, column), parent, column, parent_key)
+    return _counts(orphans, model, {(column, "relationships"): F.sum("n")})
 
 
 def finish_report(parts: list[DataFrame], model_column: str = "model") -> DataFrame:
@@ -190,17 +173,17 @@ def data_tests(stg_customers: DataFrame, stg_products: DataFrame, stg_orders: Da
                dm_sales_by_category: DataFrame, dm_customers_orders: DataFrame) -> DataFrame:
     """The seventeen declared tests on the staging models and marts, one row each."""
     parts = [
-        *count_unique_and_null_failures(stg_customers, "stg_customers", "customer_id"),
-        *count_null_failures(stg_customers, "stg_customers", ["email"]),
-        *count_unique_and_null_failures(stg_products, "stg_products", "product_id"),
-        *count_unique_and_null_failures(stg_orders, "stg_orders", "order_id"),
-        count_accepted_failures(stg_orders, "stg_orders", "status"),
-        *count_null_failures(stg_order_items, "stg_order_items", ["order_id"]),
+        count_unique_and_null_failures(stg_customers, "stg_customers", "customer_id"),
+        _counts(stg_customers, "stg_customers", null_counts(["email"])),
+        count_unique_and_null_failures(stg_products, "stg_products", "product_id"),
+        count_unique_and_null_failures(stg_orders, "stg_orders", "order_id"),
+        _counts(stg_orders, "stg_orders", unaccepted_count("status")),
+        _counts(stg_order_items, "stg_order_items", null_counts(["order_id"])),
         count_orphan_failures(stg_order_items, stg_orders, "stg_order_items", "order_id"),
-        *count_unique_and_null_failures(dm_sales_daily, "dm_sales_daily", "date"),
-        *count_null_failures(dm_sales_daily, "dm_sales_daily", ["total_revenue"]),
-        *count_unique_and_null_failures(dm_sales_by_category, "dm_sales_by_category", "category"),
-        *count_unique_and_null_failures(dm_customers_orders, "dm_customers_orders", "customer_id"),
+        count_unique_and_null_failures(dm_sales_daily, "dm_sales_daily", "date"),
+        _counts(dm_sales_daily, "dm_sales_daily", null_counts(["total_revenue"])),
+        count_unique_and_null_failures(dm_sales_by_category, "dm_sales_by_category", "category"),
+        count_unique_and_null_failures(dm_customers_orders, "dm_customers_orders", "customer_id"),
     ]
     return finish_report(parts)
 
@@ -218,28 +201,21 @@ def assert_tests_passed(report: DataFrame) -> list:
 def source_constraints(customers: DataFrame, products: DataFrame, orders: DataFrame,
                        items: DataFrame) -> DataFrame:
     """Audit the four source tables against the operational database's constraints."""
+    below_zero = lambda column: {(column, "range"): F.count_if(F.col(column) < 0)}
     parts = [
         count_unique_failures(customers, "customers", "customer_id"),
         count_unique_failures(customers, "customers", "email"),
         count_unique_failures(products, "products", "product_id"),
         count_unique_failures(orders, "orders", "order_id"),
-        *count_null_failures(customers, "customers", customers.columns),
-        *count_null_failures(products, "products", products.columns),
-        *count_null_failures(orders, "orders", orders.columns),
-        *count_null_failures(items, "order_items", items.columns),
+        _counts(customers, "customers", null_counts(customers.columns)),
+        _counts(products, "products", null_counts(products.columns) | below_zero("price")),
+        _counts(orders, "orders", null_counts(orders.columns) | unaccepted_count("status")),
+        _counts(items, "order_items", null_counts(items.columns) | below_zero("item_price")
+                | {("qty", "range"): F.count_if(F.col("qty") <= 0)}),
         count_orphan_failures(orders, customers, "orders", "customer_id"),
         count_orphan_failures(items, orders, "order_items", "order_id"),
         count_orphan_failures(items, products, "order_items", "product_id"),
-        count_accepted_failures(orders, "orders", "status"),
-    ]
-    ranges = [
-        ("products", "price", products, F.col("price") < 0),
-        ("order_items", "qty", items, F.col("qty") <= 0),
-        ("order_items", "item_price", items, F.col("item_price") < 0),
     ]
-    for table, column, df, broken in ranges:
-        parts.append(_report_row(table, column, "range",
-                                 df.agg(F.count_if(broken).alias("failures"))))
     return finish_report(parts, model_column="table_name")
 
 

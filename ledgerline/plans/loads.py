@@ -104,6 +104,19 @@ def incremental_load_orders(store: TableStore, source_orders: DataFrame,
     return store.raw_orders()
 
 
+def load_new_order_lines(store: TableStore, source_items: DataFrame) -> DataFrame:
+    """Add the source lines of those raw orders that have no lines yet.
+
+    An order's lines are committed together, so a repeat adds nothing, and a
+    load that broke off after its orders is completed by the next one.
+    """
+    table = store.raw_order_lines_table
+    orders = (store.raw_orders().groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
+              .join(table.read().select("order_id"), "order_id", "left_anti"))
+    table.append(source_items.select(*schemas.ORDER_ITEMS.fieldNames()).join(orders, "order_id"))
+    return table.read().select(*schemas.ORDER_ITEMS.fieldNames())
+
+
 def reset_cursor_and_load(store: TableStore, source_orders: DataFrame, t: str) -> DataFrame:
     """Rewind the cursor to ``t``, then load newer orders not yet in raw."""
     store.write_cursor(t)
@@ -279,6 +292,8 @@ SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status
 FROM src_orders WHERE order_ts > TIMESTAMP '1970-01-01 00:00:00'
 """
 
+NEW_ORDER_LINES_SQL = "SELECT * FROM src_order_items WHERE order_id IN (SELECT order_id FROM src_orders)"
+
 MERGE_ORDERS_SQL = """
 SELECT order_id, customer_id, date_trunc('second', order_ts) AS order_ts, status FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, extracted_at DESC) AS rn

@@ -8,13 +8,18 @@ from the views and published as new table versions, all at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import marts, staging
+from ledgerline.plans import fs
+from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
-from ledgerline.session import stage_table
+from ledgerline.session import fresh_dir
 
 STAGING_MODELS = ("stg_customers", "stg_products", "stg_orders", "stg_order_items")
 MART_MODELS = ("dm_sales_daily", "dm_sales_by_category", "dm_customers_orders")
@@ -42,24 +47,25 @@ def register_staging_views(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.spark.table(name) for name in raw}
 
 
-def compute_marts(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three marts over the staging views.
+@contextmanager
+def computed_marts(views: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """The three marts over the staging views, to be stored within the context.
 
-    Order lines are aggregated once per (order, category) and staged in the
-    shared folder; the category mart, the per-order totals behind the daily
-    mart and the customers' spend all derive from that compact table, so
-    the order lines (the largest table) are read and shuffled once.
+    The paid order lines are joined and summed once and staged in the shared
+    folder; every mart is one grouping of that table. It is deleted at the end.
     """
     orders, items = views["stg_orders"], views["stg_order_items"]
-    per_category = stage_table(marts.order_category_totals(items, views["stg_products"]),
-                               "order-category-totals")
-    totals = marts.totals_from_categories(per_category)
-    return {
-        "dm_sales_daily": marts.sales_daily(orders, items, totals),
-        "dm_sales_by_category": marts.sales_by_category_from_totals(orders, per_category),
-        "dm_customers_orders": marts.customers_orders(views["stg_customers"], orders, items,
-                                                      totals=totals),
-    }
+    path = fresh_dir(orders.sparkSession, "paid-line-totals")
+    try:
+        totals = stage_at(marts.paid_line_totals(orders, items, views["stg_products"]), path)
+        yield {
+            "dm_sales_daily": marts.sales_daily_from_totals(totals),
+            "dm_sales_by_category": marts.sales_by_category_from_totals(totals),
+            "dm_customers_orders": marts.customers_orders(
+                views["stg_customers"], orders, items, revenue=marts.customer_revenue_from_totals(totals)),
+        }
+    finally:
+        fs.delete_own(orders.sparkSession, path)
 
 
 def publish_mart(store: TableStore, name: str, df: DataFrame) -> DataFrame:
@@ -73,10 +79,10 @@ def build_marts(store: TableStore) -> dict[str, DataFrame]:
     from ledgerline.plans.daily import run_together
 
     views = register_staging_views(store)
-    computed = compute_marts(views)
-    names = list(computed)
-    stored = run_together(*[
-        (lambda n=n: publish_mart(store, n, computed[n])) for n in names])
+    with computed_marts(views) as computed:
+        names = list(computed)
+        stored = run_together(*[
+            (lambda n=n: publish_mart(store, n, computed[n])) for n in names])
     return {**views, **dict(zip(names, stored))}
 
 

@@ -4,7 +4,7 @@ A published table is a folder of versions. Each publish writes a complete new
 version folder; Spark's job commit writes ``_SUCCESS`` last, and readers take
 the newest version that has it. A job that fails midway therefore leaves the
 previous version readable, and readers never see a mix. Old versions are kept
-for readers still running; removing them is left to the operator.
+for readers still running, until ``remove_old_versions``.
 
 Raw orders are different: they are a log stored by order month, to which loads
 and streams append, and of which backfills replace only the months they touch.
@@ -28,6 +28,9 @@ from ledgerline.plans.partitions import MonthPartitionedTable
 SUCCESS = "_SUCCESS"
 
 
+# Version folders that this process wrote: it removes no others.
+WRITTEN: set[str] = set()
+
 # Views of this session by warehouse and table: what registers them anew.
 VIEWS: dict[tuple[str, str], Callable[[], object]] = {}
 
@@ -75,9 +78,28 @@ class TableStore:
         path = posixpath.join(base, version)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
+        WRITTEN.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def remove_old_versions(self, name: str, keep: int = 2) -> int:
+        """Keep the newest ``keep`` published versions of ``name``; returns how many are left.
+
+        Older versions and what broken-off writes left are deleted as far as
+        this process wrote them; those of other processes stay. The version
+        that readers use is always kept. No load of the table may run meanwhile.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        base = self.table_dir(name)
+        paths = [posixpath.join(base, v) for v in fs.list_dirs(self.spark, base) if v.startswith("v-")]
+        published = [p for p in paths if fs.exists(self.spark, posixpath.join(p, SUCCESS))]
+        removed = {p for p in paths if p not in published[-keep:] and p in WRITTEN}
+        for path in removed:
+            fs.delete_own(self.spark, path)
+            WRITTEN.discard(path)
+        return len([p for p in published if p not in removed])
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         path = self.current_version(name)
         if path is None:
@@ -110,6 +132,11 @@ class TableStore:
     def raw_orders_table(self) -> MonthPartitionedTable:
         return MonthPartitionedTable(self.spark, self.raw_orders_dir, schemas.ORDERS)
 
+    @property
+    def raw_order_lines_table(self) -> MonthPartitionedTable:
+        """Order lines with their order's time, for loads that add lines instead of copying them all."""
+        return MonthPartitionedTable(self.spark, posixpath.join(self.root, "raw_order_lines"), schemas.TIMED_ORDER_ITEMS)
+
     def create_raw_orders_if_absent(self) -> None:
         self.raw_orders_table.create_if_absent()
 

@@ -37,6 +37,10 @@ ORDER_ITEMS = T.StructType([
     T.StructField("item_price", T.DecimalType(12, 2)),
 ])
 
+TIMED_ORDER_ITEMS = T.StructType(ORDER_ITEMS.fields + [
+    T.StructField("order_ts", T.TimestampNTZType()),
+])
+
 ORDER_EXTRACTS = T.StructType(ORDERS.fields + [
     T.StructField("extracted_at", T.TimestampNTZType()),
     T.StructField("batch_id", T.LongType()),

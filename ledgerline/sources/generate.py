@@ -64,12 +64,12 @@ def _as_of(as_of: dt.datetime | str) -> Column:
 
 
 def gen_customers(spark: SparkSession, n: int, as_of: dt.datetime | str, seed: int = 1,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, days: int = 3650) -> DataFrame:
+    """Customers whose accounts were created in the ``days`` before ``as_of``."""
     first = word(seed, "first", "id")
     last = word(seed, "last", "id", 4)
-    decade = 3650 * 86400
     created = _as_of(as_of) - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (uniform(seed, "created", "id") * decade).cast("decimal(18,6)"))
+        F.lit(0), F.lit(0), F.lit(0), (uniform(seed, "created", "id") * (days * 86400)).cast("decimal(18,6)"))
     return spark.range(1, n + 1, numPartitions=partitions).select(
         F.col("id").alias("customer_id"),
         F.concat(F.initcap(first), F.lit(" "), F.initcap(last)).alias("full_name"),

@@ -29,7 +29,7 @@ def test_job_runs_on_empty_tables(spark, empty_sources, name):
     if name in ("table_row_counts", "load_if_empty", "daily_run", "build_marts"):
         assert all(r.row_count == 0 for r in rows)
     elif name in ("dq_email_gate", "watermark_advance", "revenue_reconciliation", "dq_range_checks",
-                  "dq_suite", "dq_source_constraints", "approx_order_value_quantiles"):
+                  "load_with_quarantine", "dq_suite", "dq_source_constraints", "approx_order_value_quantiles"):
         assert rows
     else:
         assert rows == []

@@ -163,7 +163,7 @@ def test_paying_customers_estimate_is_close(spark):
 
 
 def test_marts_from_shared_totals_equal_the_direct_marts(spark):
-    from ledgerline.plans.models import compute_marts
+    from ledgerline.plans.models import computed_marts
 
     products = fixtures.PRODUCTS + [(14, "x", None, D("1.00"))]
     items = fixtures.ITEMS + [(100, 14, 2, D("1.00")), (102, 99, 1, D("7.00")), (100, 10, 2, D("2.50"))]
@@ -171,10 +171,10 @@ def test_marts_from_shared_totals_equal_the_direct_marts(spark):
     c, p, o, i = fixtures.frames(spark, products=products, items=items, orders=orders)
     views = {"stg_customers": staging.stg_customers(c), "stg_products": staging.stg_products(p),
              "stg_orders": staging.stg_orders(o), "stg_order_items": staging.stg_order_items(i)}
-    shared = compute_marts(views)
+    with computed_marts(views) as computed:
+        shared = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in computed.items()}
     direct = {"dm_sales_daily": marts.sales_daily(o, i),
               "dm_sales_by_category": marts.sales_by_category(o, i, p),
               "dm_customers_orders": marts.customers_orders(c, o, i)}
     for name, df in direct.items():
-        got = sorted(map(tuple, shared[name].collect()), key=repr)
-        assert got == sorted(map(tuple, df.collect()), key=repr), name
+        assert shared[name] == sorted(map(tuple, df.collect()), key=repr), name

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.operators import cursor, dashboards, joins, marts, quality, staging, versions
-from ledgerline.plans import daily, loads, models
+from ledgerline.plans import daily, history, loads, models, quarantine
 from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
 
@@ -31,6 +31,10 @@ CASES = {
     "bi_revenue_trend_monthly": dashboards.BI_REVENUE_TREND_MONTHLY_SQL,
     "bi_top_categories": dashboards.BI_TOP_CATEGORIES_SQL,
     "bi_customer_insights": dashboards.BI_CUSTOMER_INSIGHTS_SQL,
+    "customer_cohorts": dashboards.CUSTOMER_COHORTS_SQL,
+    "snapshot_orders": history.SNAPSHOT_ORDERS_SQL,
+    "load_with_quarantine": quarantine.LOAD_WITH_QUARANTINE_SQL,
+    "incremental_load_order_items": loads.NEW_ORDER_LINES_SQL,
     "top_spenders": dashboards.TOP_SPENDERS_SQL,
     "dq_email_gate": quality.DQ_EMAIL_GATE_SQL,
     "dq_unique": quality.DQ_UNIQUE_SQL,
@@ -73,7 +77,7 @@ CASES = {
     "stream_late_arrivals": late.STREAM_LATE_ARRIVALS_SQL,
 }
 
-ORDERED = {"stream_sales_daily", "dm_sales_daily", "bi_revenue_trend", "bi_revenue_trend_monthly",
+ORDERED = {"customer_cohorts", "stream_sales_daily", "dm_sales_daily", "bi_revenue_trend", "bi_revenue_trend_monthly",
            "bi_top_categories", "top_spenders", "dm_sales_by_category"}
 
 

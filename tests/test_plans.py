@@ -64,3 +64,10 @@ def test_no_python_or_cartesian_operators(spark, name):
 def test_top_spenders_is_a_distributed_top_k(spark):
     plan = plan_of(jobs.top_spenders(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_quality_report_scans_the_lines_once_for_counts_and_once_per_key(spark):
+    plan = plan_of(jobs.dq_source_constraints(spark, data_dir("sf0.001")))
+    assert plan.count("Scan parquet") // 2 <= 14
+    lines = [l for l in plan.splitlines() if l.startswith("ReadSchema") and "item_price" in l]
+    assert len(lines) == 1
