@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -307,3 +308,57 @@ def test_broken_month_change_loses_nothing(spark, warehouse, change, monkeypatch
     assert _rows(store.raw_orders()) == before
     got = sorted((r.order_id, r.status) for r in run().collect())
     assert got == ([(1, "paid"), (2, "new")] if change == "merge" else [(1, "paid")])
+
+
+def test_history_is_the_same_in_any_pieces(spark, tmp_path):
+    from ledgerline.plans.history import snapshot_orders
+
+    rows = [(1, "new", 2, 1), (1, "new", 3, 2), (1, "paid", 4, 3), (1, "new", 5, 4), (2, None, 2, 1), (2, None, 3, 2)]
+    whole = _rows(snapshot_orders(TableStore(spark, str(tmp_path / "a")), _extract(spark, *rows, *rows)))
+    assert sorted((k[0], k[3], k[4].day, k[5] and k[5].day) for k in whole if k[0] == 1) == [
+        (1, "new", 2, 4), (1, "new", 5, None), (1, "paid", 4, 5)]
+    assert len(whole) == 4 and set(whole.values()) == {1}
+    pieces = TableStore(spark, str(tmp_path / "b"))
+    for k in (3, 1, 2, 0, 1):
+        out = snapshot_orders(pieces, _extract(spark, rows[k], *rows[4:]))
+    assert _rows(out) == whole
+
+
+def test_quarantine_names_reasons_and_a_reload_rejects_nothing(spark, tmp_path):
+    from ledgerline.plans.quarantine import load_with_quarantine
+
+    day = dt.datetime(2024, 3, 1)
+    # Made up for the test: customer 2 repeats an e-mail, so order 11 and its line go with them.
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(1, "A", "a@example.com", day), (2, "B", "a@example.com", day)], schemas.CUSTOMERS),
+        ([(5, "P", "Toys", Decimal("1.00"))], schemas.PRODUCTS),
+        ([(10, 1, day, "paid"), (11, 2, day, "paid"), (12, 1, day, "Paid")], schemas.ORDERS),
+        ([(10, 5, 1, Decimal("1.00")), (10, 5, 1, Decimal("1.00")), (11, 5, 0, Decimal("1.00"))], schemas.ORDER_ITEMS))]
+    store = TableStore(spark, str(tmp_path / "a"))
+    counts = {r[0]: r[1:] for r in map(tuple, load_with_quarantine(store, *tables).collect())}
+    assert counts == {"customers": (1, 1), "products": (1, 0), "orders": (1, 2), "order_items": (2, 1)}
+    assert store.read("order_items_quarantine").first().reasons == "qty is not positive; order is missing or rejected"
+    again = load_with_quarantine(TableStore(spark, str(tmp_path / "b")), *map(store.read, counts))
+    assert {r.rejected_rows for r in again.collect()} == {0}
+
+
+def test_only_versions_written_here_are_removed(spark, warehouse):
+    from ledgerline.plans import store as stores
+
+    store = TableStore(spark, warehouse)
+    rows = spark.range(3)
+    foreign = store.publish("t", rows)
+    stores.WRITTEN.discard(foreign)
+    for _ in range(3):
+        newest = store.publish("t", rows)
+    assert store.remove_old_versions("t", 1) == 2
+    assert os.path.isdir(foreign) and store.current_version("t") == newest
+    assert store.remove_old_versions("t", 1) == 2
+
+
+def test_order_lines_are_completed_after_a_crash(spark, warehouse):
+    store, s = TableStore(spark, warehouse), read_sources(spark, data_dir("sf0.001"))
+    loads.incremental_load_orders(store, s.orders)  # broke off here, before the lines
+    first = _rows(loads.load_new_order_lines(store, s.order_items))
+    assert first == _rows(s.order_items.join(s.orders, "order_id", "left_semi"))
+    assert _rows(loads.load_new_order_lines(store, s.order_items)) == first
