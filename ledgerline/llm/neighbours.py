@@ -43,8 +43,11 @@ class Forest:
         weights = 1 << np.arange(BITS - 1, -1, -1)
         return np.stack([((vectors @ p) > 0) @ weights for p in self.planes])
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query, at least ``wanted`` entries of the trees, fewest bits given up."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: int) -> list[np.ndarray]:
+        """For each query, at least ``wanted`` entries of the trees, fewest bits given up.
+
+        They name ``least`` different vectors or more, if there are as many.
+        """
         strings = self._strings(queries)
         low = np.zeros((BITS + 1, *strings.shape), np.int64)
         high = low.copy()
@@ -58,8 +61,11 @@ class Forest:
         result = []
         for q, k in enumerate(level):
             found = np.zeros(len(self.vectors), bool)
-            for tree, order in enumerate(self.order):
-                found[order[low[k, tree, q]:high[k, tree, q]]] = True
+            for given_up in range(k, BITS + 1):
+                for tree, order in enumerate(self.order):
+                    found[order[low[given_up, tree, q]:high[given_up, tree, q]]] = True
+                if found.sum() >= least:
+                    break
             result.append(np.flatnonzero(found))
         return result
 
@@ -70,7 +76,7 @@ def _search(nearest: int, trees: int, share: float) -> Callable[[pd.DataFrame, p
         if len(rows) and len(queries):
             ids = rows["vec_id"].to_numpy()
             vectors, wanted = _unit(np.stack(rows["vector"])), _unit(np.stack(queries["vector"]))
-            offered = Forest(vectors, trees).candidates(wanted, int(share * trees * len(rows)) + 50 * nearest)
+            offered = Forest(vectors, trees).candidates(wanted, int(share * trees * len(rows)) + 50 * nearest, nearest + 1)
             for query, vector, near in zip(queries["vec_id"], wanted, offered, strict=True):
                 near = near[ids[near] != query]
                 scores = np.einsum("ij,j->i", vectors[near], vector)
