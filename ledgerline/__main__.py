@@ -1,4 +1,4 @@
-"""Command line: ``python -m ledgerline JOB SOURCE_DIR [--show N] [--master URL] [--warehouse DIR] [--start-cursor TIME]``."""
+"""Command line: ``python -m ledgerline JOB SOURCE_DIR [--show N] [--master URL] [--warehouse DIR] ...``."""
 
 from __future__ import annotations
 
@@ -24,9 +24,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--warehouse", help="folder that keeps the job's tables and cursor between runs")
     parser.add_argument("--start-cursor", help="time after which a new warehouse loads orders")
+    parser.add_argument("--start-date", help="first day of a backfill, as 2026-01-31")
+    parser.add_argument("--end-date", help="last day of a backfill")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    options = {k: v for k, v in (("warehouse", args.warehouse), ("start_cursor", args.start_cursor)) if v is not None}
+    names = ("warehouse", "start_cursor", "start_date", "end_date")
+    options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
     spark = build_session(args.master)

@@ -342,27 +342,21 @@ def insert_ignore_conflicts(spark: SparkSession, source_dir: str,
     return store.read("customers_unique_email", schemas.CUSTOMERS)
 
 
-def _replayed(spark: SparkSession, source_dir: str):
-    s = read_sources(spark, source_dir)
-    loaded, _ = cursor.replay_cursor_load(s.order_extracts, EPOCH)
-    return s, loaded
-
-
 def cursor_missed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that arrived in the extracts but that the strict-cursor load never loaded."""
-    s, loaded = _replayed(spark, source_dir)
-    return cursor.missed_orders(s.order_extracts, loaded)
+    extracts = read_sources(spark, source_dir).order_extracts
+    return cursor.missed_orders(extracts, cursor.batch_cursors(extracts))
 
 
 def cursor_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines left without a raw order because the cursor load missed their order."""
-    s, loaded = _replayed(spark, source_dir)
-    return cursor.orphaned_lines(s.order_items, cursor.missed_orders(s.order_extracts, loaded))
+    return cursor.orphaned_lines(read_sources(spark, source_dir).order_items, cursor_missed_orders(spark, source_dir))
 
 
 def status_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded orders whose status is stale because later changes were never loaded."""
-    s, loaded = _replayed(spark, source_dir)
+    s = read_sources(spark, source_dir)
+    loaded, _ = cursor.replay_cursor_load(s.order_extracts)
     return cursor.stale_statuses(loaded, s.orders)
 
 
@@ -414,6 +408,12 @@ def replay_daily_loads(spark: SparkSession, source_dir: str,
                                     read_sources(spark, source_dir).order_extracts, max_batches)
 
 
+def backfill_orders(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                    start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Reload the orders of the days from ``start_date`` to ``end_date`` into raw orders; the cursor stays."""
+    return loads.backfill_date_range(_store(spark, warehouse), read_sources(spark, source_dir).orders, start_date, end_date)
+
+
 def merge_orders(spark: SparkSession, source_dir: str,
                  warehouse: str | None = None) -> DataFrame:
     """Upsert every extract batch into raw orders so each order holds its latest version."""
@@ -497,9 +497,12 @@ def _load_raw(store: TableStore, source_dir: str) -> None:
 
 def materialize_table(spark: SparkSession, source_dir: str,
                       warehouse: str | None = None) -> DataFrame:
-    """Load the raw tables, then rebuild and publish the daily sales mart."""
+    """Load raw orders and their lines, then rebuild and publish the daily sales mart."""
     store = _store(spark, warehouse)
-    _load_raw(store, source_dir)
+    s = read_sources(spark, source_dir)
+    daily.run_together(
+        lambda: loads.full_refresh(store, "raw_order_items", s.order_items, schemas.ORDER_ITEMS, ["order_id"]),
+        lambda: loads.incremental_load_orders(store, s.orders))
     return models.materialize_sales_daily(store)
 
 

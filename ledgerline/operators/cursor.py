@@ -68,15 +68,20 @@ def replay_cursor_load(extracts: DataFrame, start_cursor: str = EPOCH):
     return loaded, cursors
 
 
-def missed_orders(extracts: DataFrame, loaded: DataFrame) -> DataFrame:
+def missed_orders(extracts: DataFrame, cursors: DataFrame) -> DataFrame:
     """Orders that arrived in some batch but were never loaded.
 
-    Each comes with the first batch it appeared in and its order_ts there.
+    ``cursors`` comes from ``batch_cursors``. An order is loaded if any of its
+    rows is after its batch's cursor, so one grouping finds the others. Each
+    comes with the first batch it appeared in and its order_ts there.
     """
-    never = extracts.select(*EXTRACT_COLUMNS).join(loaded.select("order_id"), "order_id", "left_anti")
+    marks = cursors.select("batch_id", "cursor_before")
     rank = F.struct((-F.col("batch_id")).alias("b"), F.col("extracted_at").alias("e"))
-    return (never.groupBy("order_id")
-            .agg(F.max_by(F.struct("batch_id", "order_ts"), rank).alias("r"))
+    return (join_dimension(extracts.select("order_id", "order_ts", "extracted_at", "batch_id"), marks, "batch_id")
+            .groupBy("order_id")
+            .agg(F.max_by(F.struct("batch_id", "order_ts"), rank).alias("r"),
+                 F.count_if(F.col("order_ts") > F.col("cursor_before")).alias("candidates"))
+            .where("candidates = 0")
             .select("order_id", F.col("r.batch_id").alias("first_batch_id"),
                     F.col("r.order_ts").alias("order_ts")))
 

@@ -66,7 +66,7 @@ def test_replay_matches_the_day_by_day_load(spark, seed):
     got = {r.order_id: (r.customer_id, r.order_ts, r.status, r.batch_id) for r in loaded.collect()}
     want = {k: (r[1], r[2], r[3], r[5]) for k, r in replay_by_hand(rows).items()}
     assert got == want
-    missed = {r.order_id for r in cursor.missed_orders(extracts, loaded).collect()}
+    missed = {r.order_id for r in cursor.missed_orders(extracts, cursor.batch_cursors(extracts)).collect()}
     assert missed == {r[0] for r in rows} - set(want)
 
 
