@@ -3,11 +3,13 @@
 Three kinds of secrets have a pattern: assigned passwords and tokens, access
 keys, and long hexadecimal strings. A fourth kind, ``random``, is any other long
 string that passes a battery of randomness tests for the encoding its
-characters suggest: an even use of the alphabet (chi-squared), the number of
-runs in the upper and lower half of the alphabet, and the correlation of each
-character with the next. How even ordinary text can look by chance depends on
-the string's length, so the false-discovery rate is controlled separately for
-each range of lengths, over the whole corpus.
+characters suggest: an even use of the alphabet (chi-squared), runs of
+characters of one kind, and how each character follows from the one before it.
+Each test tells how unlikely the string is as ordinary text, that is words,
+names and paths, and the three are combined into one p-value. How random
+ordinary text can look by chance depends on the string's length, so the
+false-discovery rate is controlled separately for each range of lengths, over
+the whole corpus.
 
 All work is done by Spark's own functions.
 """
@@ -39,6 +41,15 @@ ALPHABETS = {
 }
 TEXT_MATCH = 0.05  # chance that two letters of ordinary text are the same, at the least
 UNEVEN = 1.6  # ordinary strings of a small alphabet repeat characters so many times as often as random ones
+CHANGES = 0.35  # chance that a character of ordinary text is of another kind than the one before it, at the most
+# How rarely each letter (column) follows each letter (row group) in words of
+# European languages and in program code, as thirds of -log10 of its chance.
+FOLLOWS = (
+    "75449756565343959332557776 38672988348387469346378948 39683992364488289563599976 28851799387585379567479968 56446567485352857234668476 49874489188568288466499969 "
+    "38482665396574589536289978 29871998387465379573678979 55343457665352467433759695 28761888487676388865478888 29772887494587289544466979 27852479367387379844488959 "
+    "24981989389547349936498989 39433739366685369942457967 75537557566432649244456997 39672797499398259364399959 66656666666656666663066666 37552747375744379544477956 "
+    "39482845385577449832488968 39672683297777359344477657 56563559565332649333678795 28881886387785389667698976 27762774286585378457685846 47373757377747737761777577 "
+    "44464565575443527442774767 25762875387563468677455833").replace(" ", "")
 LENGTHS = (20, 28, 40, 64, 128)  # lower ends of the ranges of lengths
 STRUCTURE_LIMIT = 3.3  # standard deviations beyond which runs or correlation show structure
 LEAST_VALUE = 8  # characters of an assigned secret
@@ -77,29 +88,64 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
+def _encoding(chars: str) -> Column:
+    """An alphabet, and what its strings' characters tell by their kind (others, lower case, upper case, digits).
+
+    ``stay`` and ``change`` are log10 of how many times as likely a random
+    string keeps or leaves a kind as ordinary text does. ``whole`` tells
+    whether all 26 letters of a kind are in use.
+    """
+    sizes = [sum(c in kind for c in chars) for kind in (LOWER, UPPER, DIGITS)]
+    sizes = [len(chars) - sum(sizes), *sizes]
+    mixed = [0 < size < len(chars) for size in sizes]
+    stay = [math.log10(size / len(chars) / (1 - CHANGES)) if m else 0.0 for size, m in zip(sizes, mixed, strict=True)]
+    change = [math.log10((1 - size / len(chars)) / CHANGES) if m else 0.0 for size, m in zip(sizes, mixed, strict=True)]
+    return F.struct(F.lit(chars).alias("chars"), F.lit(stay).alias("stay"), F.lit(change).alias("change"),
+                    F.lit([size == 26 for size in sizes]).alias("whole"))
+
+
+def _unlike_text(token: Column, encoding: Column) -> Column:
+    """log10 of how many times as likely the runs and the order of letters are in a random string as in ordinary text.
+
+    Both are steps of one chain of characters, so their chances multiply, and
+    ordinary text reaches a ratio of r with a chance of 1/r at the most.
+    """
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(LOWER + UPPER + DIGITS), c))
+    follows = F.lit([int(x) / 3 - math.log10(26) for x in FOLLOWS])
+
+    def step(a: Column, b: Column) -> Column:
+        kind = lambda place: F.floor((place + 25) / 26).cast("int")
+        letters = F.when(encoding["whole"][kind(a)], follows[(a - 1) % 26 * 26 + (b - 1) % 26]).otherwise(0.0)
+        return F.when(kind(a) == kind(b), encoding["stay"][kind(a)] + letters).otherwise(encoding["change"][kind(a)])
+
+    return _let(places, lambda p: _total(F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), step)))
+
+
 def _tested(token: Column) -> Column:
     """The battery's verdict on a string: its range of lengths, and tenths of -log10 of its p-value.
 
-    The p-value is the chance that ordinary text uses its alphabet as evenly.
-    It is one (zero tenths) for a string that runs or correlation give away.
+    The p-value is the chance that ordinary text looks as random in all three
+    tests together. It is one (zero tenths) for a string whose order no random
+    string has, such as the alphabet itself.
     """
-    alphabet = F.coalesce(*[F.when(F.translate(token, chars, "") == "", F.lit(chars)) for chars in ALPHABETS.values()],
-                          F.lit(ALPHABETS["base64"] + "-_="))
+    encoding = F.coalesce(*[F.when(F.translate(token, chars, "") == "", _encoding(chars)) for chars in ALPHABETS.values()],
+                          _encoding(ALPHABETS["base64"] + "-_="))
 
     def counted(s: Column) -> Column:
         times = F.transform(F.split(s["alphabet"], ""), lambda c: F.char_length(s["token"]) - F.char_length(F.replace(s["token"], c)))
         codes = F.transform(F.split(s["token"], ""), lambda c: F.instr(s["alphabet"], c).cast("double"))
         return F.struct(F.char_length(s["token"]).cast("double").alias("n"), F.char_length(s["alphabet"]).cast("double").alias("k"),
-                        _total(F.transform(times, lambda c: (c * c).cast("double"))).alias("squares"), codes.alias("codes"))
+                        _total(F.transform(times, lambda c: (c * c).cast("double"))).alias("squares"), codes.alias("codes"), s["unlike"].alias("unlike"))
 
     def centred(s: Column) -> Column:
         return _let(_total(s["codes"]) / s["n"], lambda mean: F.struct(
-            s["n"].alias("n"), s["k"].alias("k"), s["squares"].alias("squares"), F.transform(s["codes"], lambda x: x - mean).alias("codes")))
+            s["n"].alias("n"), s["k"].alias("k"), s["squares"].alias("squares"), s["unlike"].alias("unlike"),
+            F.transform(s["codes"], lambda x: x - mean).alias("codes")))
 
     def summed(s: Column) -> Column:
         ahead = F.slice(s["codes"], F.lit(2), s["n"].cast("int"))
         return F.struct(
-            s["n"].alias("n"), s["k"].alias("k"), s["squares"].alias("squares"),
+            s["n"].alias("n"), s["k"].alias("k"), s["squares"].alias("squares"), s["unlike"].alias("unlike"),
             _total(F.transform(s["codes"], lambda x: x * x)).alias("variance"),
             _total(F.transform(s["codes"], lambda x: (x > 0).cast("double"))).alias("above"),
             _total(F.zip_with(s["codes"], ahead, lambda a, b: F.coalesce(a * b, F.lit(0.0)))).alias("serial"),
@@ -116,20 +162,25 @@ def _tested(token: Column) -> Column:
         mean_runs = 1 + 2 * above * (n - above) / n
         spread = F.greatest((mean_runs - 1) * (mean_runs - 2) / (n - 1), F.lit(1e-9))
         return F.struct(
-            n.alias("n"), ((usual - equal) / F.sqrt(usual * (1 - usual) / pairs)).alias("even"),
+            n.alias("n"), s["unlike"].alias("unlike"), ((usual - equal) / F.sqrt(usual * (1 - usual) / pairs)).alias("even"),
             ((1 + s["turns"] - mean_runs) / F.sqrt(spread)).alias("runs"),
             (s["serial"] / F.greatest(s["variance"], F.lit(1e-9)) * F.sqrt(n)).alias("serial"))
 
     def judged(s: Column) -> Column:
         x = s["even"]
-        # The normal distribution's upper tail, by a closed form good to a few percent.
-        tail = x * x / 2 * math.log10(math.e) + F.log10((x + F.sqrt(x * x + 8 / math.pi)) * math.sqrt(math.pi / 2))
+        # The normal distribution's upper tail, by a closed form good to a few
+        # percent. More repeats than usual count against the string.
+        tail = F.when(x > 0, F.log10((x + F.sqrt(x * x + 8 / math.pi)) * math.sqrt(math.pi / 2))).otherwise(0.0) + x * F.abs(x) / 2 * math.log10(math.e)
+        both = tail + s["unlike"]
+        # A product of two p-values is small more often than each of them (Fisher's method).
+        joint = F.when(both > 0, both - F.log10(1 + both * math.log(10))).otherwise(0.0)
         structured = (F.abs(s["runs"]) > STRUCTURE_LIMIT) | (F.abs(s["serial"]) > STRUCTURE_LIMIT)
         band = sum(((s["n"] >= low).cast("int") for low in LENGTHS[1:]), F.lit(0))
-        return F.struct(band.alias("band"), F.when(structured | (x <= 0), 0).otherwise(
-            F.least(F.floor(10 * tail), F.lit(MOST_TENTHS))).cast("int").alias("tenths"))
+        return F.struct(band.alias("band"), F.when(structured, 0).otherwise(
+            F.least(F.floor(10 * joint), F.lit(MOST_TENTHS))).cast("int").alias("tenths"))
 
-    return _let(_let(_let(_let(_let(F.struct(token.alias("token"), alphabet.alias("alphabet")), counted), centred), summed), scored), judged)
+    start = _let(encoding, lambda e: F.struct(token.alias("token"), e["chars"].alias("alphabet"), _unlike_text(token, e).alias("unlike")))
+    return _let(_let(_let(_let(_let(start, counted), centred), summed), scored), judged)
 
 
 def _limits(tested: DataFrame, rate: float) -> list[int]:
@@ -162,7 +213,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     candidates = F.transform(_matches(CANDIDATE), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), _tested(m["part"]).alias("test")))
     found = stage_table(texts.select("doc_id", base.alias("base"), candidates.alias("candidates")), "secrets")
+    # Strings of a known kind are no discoveries of the tests, so they do not count for the rate either.
+    found = found.select("doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
+        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))).alias("candidates"))
     limits = F.array(*[F.lit(x) for x in _limits(found.select(F.inline("candidates.test")), rate)])
-    random = F.filter("candidates", lambda c: (c["test"]["tenths"] >= limits[c["test"]["band"]]) & ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    random = F.filter("candidates", lambda c: c["test"]["tenths"] >= limits[c["test"]["band"]])
     return found.select("doc_id", F.array_sort(F.concat("base", _spans("random", random))).alias("spans"))
