@@ -151,14 +151,14 @@ def is_held_out() -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> np.ndarray:
     """Fit on at most ``sample`` labelled documents that are not held out.
 
-    They are chosen by a hash of their id, so reruns agree. Without any label,
-    every document scores one half.
+    They are chosen by a hash of their id, so reruns agree. Of documents that
+    share an id, the first text in code-point order stands for all. Without any
+    label, every document scores one half.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).select("doc_id", "quality")
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow()
-    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending"), ("quality", "ascending")])
-    rows = rows.take(order).slice(0, sample)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
+    rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("quality", "ascending")]))
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
     return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(int))
