@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact, mixing, neighbours, quality, repeats, secrets, simhash, token_counts, unigram, urls
+from ledgerline.llm import (
+    disclosure, exact, mixing, neighbours, quality, repeats, secrets, simhash, spelling, token_counts, unigram, urls, whitening,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -75,3 +77,29 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the copy of it that stays."""
     return exact.exact_groups(_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The embeddings on their 32 axes of greatest variance, each axis scaled to variance one."""
+    return whitening.whiten(whitening.quantised(_table(spark, source_dir, "embeddings")))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document.
+
+    Spans are written as kind:start:end. ``base_sha256`` is a digest of the
+    addresses and numbers, ``spans`` also has the terms that reveal them.
+    """
+    found = disclosure.find_personal_data(_table(spark, source_dir, "documents"))
+    kinds = disclosure.KINDS
+    names = F.array(*map(F.lit, kinds))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kinds.index(kind))).cast("long").alias(f"n_{kind}")
+    write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] < kinds.index("term"))
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(write(known), 256).alias("base_sha256"), write("spans").alias("spans"))
+
+
+def word_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most used spelling of every word of the documents."""
+    return spelling.spelling_variants(spelling.words_of(_table(spark, source_dir, "documents")))
