@@ -104,7 +104,6 @@ def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stage_table(pairs, "terms")
     values = near.select("key", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     terms = docs.select(F.explode(F.array_distinct(texts)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    terms = terms.join(pairs.select("term").distinct(), "term", "left_semi")
     doubt = F.greatest(F.log2(F.col("with_term") / F.col("both")), F.lit(0.0))
     information = F.log2(F.lit(docs.count()) / F.col("with_value"))
     return pairs.join(terms, "term").join(values, "value").withColumn("doubt", doubt).where(
