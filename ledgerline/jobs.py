@@ -334,12 +334,7 @@ def dedup_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def insert_ignore_conflicts(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
     """Insert customers into an e-mail-unique table, skipping conflicting e-mails."""
-    store = _store(spark, warehouse)
-    store.create_if_absent("customers_unique_email", schemas.CUSTOMERS)
-    target = store.read("customers_unique_email", schemas.CUSTOMERS)
-    fresh = versions.insert_ignore_conflicts(target, read_sources(spark, source_dir).customers)
-    store.publish("customers_unique_email", target.unionByName(fresh))
-    return store.read("customers_unique_email", schemas.CUSTOMERS)
+    return loads.insert_new_customers(_store(spark, warehouse), read_sources(spark, source_dir).customers)
 
 
 def cursor_missed_orders(spark: SparkSession, source_dir: str) -> DataFrame:

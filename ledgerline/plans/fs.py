@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -54,7 +55,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small file that readers see whole or not at all; False if ``path`` exists."""
+    """Write a small file that readers see whole or not at all; False if ``path`` exists.
+
+    Of several writers of one path exactly one succeeds. The text is written
+    aside and then given its name in one step that never replaces a file: a
+    rename in HDFS, a hard link on a local disk, where renames do replace.
+    """
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         return False
@@ -64,10 +70,22 @@ def write_new(spark: SparkSession, path: str, text: str) -> bool:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.exists(p) and fs.rename(draft, p):
-        return True
+    stored = fs.resolvePath(draft)
+    won = _link(spark, stored, p.getName()) if stored.toUri().getScheme() == "file" else fs.rename(draft, p)
     fs.delete(draft, False)
-    return False
+    return bool(won)
+
+
+def _link(spark: SparkSession, stored, name: str) -> bool:
+    """Give the local file ``stored`` a second name beside it, unless that name is taken."""
+    file = spark.sparkContext._jvm.java.io.File(stored.toUri().getPath())
+    try:
+        spark.sparkContext._jvm.java.nio.file.Files.createLink(file.toPath().resolveSibling(name), file.toPath())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

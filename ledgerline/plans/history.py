@@ -10,10 +10,13 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions import whole_second
-from ledgerline.plans.partitions import MonthPartitionedTable
+from ledgerline.plans import fs
+from ledgerline.plans.partitions import by_id_range
+from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 
 VERSIONS = T.StructType(schemas.ORDERS.fields + [T.StructField("extracted_at", T.TimestampNTZType())])
+HISTORY = T.StructType(schemas.ORDERS.fields + [T.StructField(name, T.TimestampNTZType()) for name in ("valid_from", "valid_to")])
 
 
 def order_history(versions: DataFrame) -> DataFrame:
@@ -32,17 +35,28 @@ def order_history(versions: DataFrame) -> DataFrame:
 
 
 def snapshot_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
-    """Add extract rows to the stored versions and publish the history that follows.
+    """Add extract rows to the stored versions and bring the history of their orders up to date.
 
     Versions already stored are skipped, so batches may come again, in pieces
-    and in any order.
+    and in any order. Both tables are stored by ranges of order ids, and only the
+    ranges that the batch's orders lie in are read or replaced. The history
+    follows from the versions alone, so a run that broke off is completed by a
+    repeat of its batch.
     """
-    table = MonthPartitionedTable(store.spark, posixpath.join(store.root, "order_versions"), VERSIONS)
+    spark, root = store.spark, store.root
+    stored = by_id_range(spark, posixpath.join(root, "order_versions_by_id"), VERSIONS)
+    periods = by_id_range(spark, posixpath.join(root, "order_periods"), HISTORY)
     key = ["order_id", "extracted_at"]
     rows = extracts.select("order_id", "customer_id", whole_second("order_ts").alias("order_ts"), "status", "extracted_at")
-    table.append(rows.dropDuplicates(key).join(table.read().select(*key), key, "left_anti"))
-    store.publish("order_history", order_history(table.read()))
-    return store.read("order_history")
+    path = store.scratch_dir("order-versions")
+    batch = stage_at(rows.dropDuplicates(key), path, VERSIONS)
+    ranges = stored.parts_of(batch)
+    stored.append(batch.join(stored.read(parts=ranges).select(*key), key, "left_anti"))
+    orders = batch.select("order_id").distinct()
+    current = order_history(stored.read(parts=ranges).join(orders, "order_id", "left_semi"))
+    periods.replace(ranges, lambda old: old.drop(periods.part_name).join(orders, "order_id", "left_anti").unionByName(current))
+    fs.delete_own(spark, path)
+    return periods.read()
 
 
 SNAPSHOT_ORDERS_SQL = """

@@ -20,8 +20,9 @@ from ledgerline import schemas
 from ledgerline.functions import EPOCH, month_text, ts_literal, whole_second
 from ledgerline.operators.cursor import replay_cursor_load
 from ledgerline.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from ledgerline.operators.versions import conform_orders
+from ledgerline.operators.versions import conform_orders, insert_ignore_conflicts
 from ledgerline.plans import fs
+from ledgerline.plans.models import refresh_views
 from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 
@@ -29,10 +30,8 @@ REPLAY_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("cursor_after", T.TimestampNTZType()),
 ])
-MERGED_VERSIONS = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("extracted_at", T.TimestampNTZType()),
-])
+
+ORDER_IDS = T.StructType([schemas.ORDERS["order_id"]])
 
 
 # -- conforming ----------------------------------------------------------
@@ -56,7 +55,7 @@ def full_refresh(store: TableStore, name: str, source: DataFrame,
     included); timestamps become whole seconds. Returns the published table.
     """
     store.publish(name, conform(source, schema), sort_within=sort_key)
-    store.refresh_views(name)
+    refresh_views(store, name)
     return store.read(name, schema)
 
 
@@ -107,14 +106,28 @@ def incremental_load_orders(store: TableStore, source_orders: DataFrame,
 def load_new_order_lines(store: TableStore, source_items: DataFrame) -> DataFrame:
     """Add the source lines of those raw orders that have no lines yet.
 
-    An order's lines are committed together, so a repeat adds nothing, and a
-    load that broke off after its orders is completed by the next one.
+    Only orders in segments that came since the last load are looked at, and
+    those that still wait for their first line. Which segments were seen, and
+    which orders wait, is committed together with the lines, so a repeat adds
+    nothing, and a load that broke off is done again.
     """
-    table = store.raw_order_lines_table
-    orders = (store.raw_orders().groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
-              .join(table.read().select("order_id"), "order_id", "left_anti"))
-    table.append(source_items.select(*schemas.ORDER_ITEMS.fieldNames()).join(orders, "order_id"))
-    return table.read().select(*schemas.ORDER_ITEMS.fieldNames())
+    spark, orders, lines = store.spark, store.raw_orders_table, store.raw_order_lines_table
+    notes, segments = lines.notes(), orders.segments()
+    new = orders.read(segments=[s for s in segments if s not in notes.get("seen", [])]).select("order_id")
+    if notes.get("waiting"):
+        new = new.union(spark.read.schema(ORDER_IDS).parquet(notes["waiting"]))
+    new = new.where("order_id IS NOT NULL").distinct()
+    # Months that were written anew hold orders whose lines are there already.
+    loaded = lines.read(parts=lines.parts_of(new)).select("order_id")
+    new_path, new = _stage(store, new.join(loaded, "order_id", "left_anti"), "orders-without-lines", ORDER_IDS)
+    ids = F.broadcast(new) if fits_broadcast(new) else new
+    rows = source_items.select(*schemas.ORDER_ITEMS.fieldNames()).join(ids, "order_id", "left_semi")
+    added_path, added = _stage(store, rows, "new-order-lines", schemas.ORDER_ITEMS)
+    waiting = store.publish("orders_without_lines", new.join(added, "order_id", "left_anti"))
+    lines.append(added, notes={"seen": segments, "waiting": waiting})
+    for path in (new_path, added_path):
+        fs.delete_own(spark, path)
+    return lines.read()
 
 
 def reset_cursor_and_load(store: TableStore, source_orders: DataFrame, t: str) -> DataFrame:
@@ -155,7 +168,7 @@ def replay_daily_loads(store: TableStore, extracts: DataFrame,
     if last_cursor is not None:
         store.append_raw_orders(drop_loaded(conform_orders(loaded), store.raw_orders()))
         store.publish("orders_replay_log", log.unionByName(cursors).coalesce(1))
-        store.write_cursor(last_cursor)
+        store.advance_cursor(last_cursor)
     fs.delete_own(spark, staged_path)
     fs.delete_own(spark, cursors_path)
     return store.raw_orders()
@@ -189,7 +202,7 @@ def backfill_date_range(store: TableStore, source_orders: DataFrame,
     months = _months_between(start, end)
     in_range = (F.col("order_ts") >= lo) & (F.col("order_ts") < hi)
     fresh = conform_orders(source_orders.where(in_range))
-    store.raw_orders_table.replace_months(
+    store.raw_orders_table.replace(
         months, lambda stored: stored.where(~in_range).drop("order_month").unionByName(fresh))
     return store.raw_orders()
 
@@ -199,26 +212,41 @@ def merge_orders(store: TableStore, extracts: DataFrame) -> DataFrame:
 
     Each order ends with its most recently extracted version, in whatever order
     and pieces the batches arrive. The extraction time of every merged order is
-    kept beside the table; only a later version replaces a row. It is stored
-    after the rows, so a rerun after a crash merges the same rows again.
+    kept beside the table, by ranges of ids: a merge reads the ranges its own
+    orders lie in, and adds its own times. Only a later version replaces a row.
+    The times are stored after the rows, so a rerun after a crash merges the same rows again.
     """
     rank = F.struct("extracted_at", "batch_id")
     latest = (extracts.groupBy("order_id")
               .agg(F.max_by(F.struct("customer_id", "order_ts", "status", "extracted_at"), rank).alias("r"))
               .select("order_id", "r.*"))
-    merged = store.read("orders_merge_versions", MERGED_VERSIONS)
-    known = merged.select("order_id", F.col("extracted_at").alias("merged_at"))
+    schema = T.StructType([*schemas.ORDERS.fields, schemas.MERGED_VERSIONS["extracted_at"]])
+    latest_path, latest = _stage(store, latest.select(*schema.fieldNames()), "latest-versions", schema)
+    merged = store.merged_versions_table
+    known = (merged.read(parts=merged.parts_of(latest)).groupBy("order_id")
+             .agg(F.max("extracted_at").alias("merged_at")))
     newer = latest.join(known, "order_id", "left").where("merged_at IS NULL OR extracted_at > merged_at").drop("merged_at")
-    schema = T.StructType([*schemas.ORDERS.fields, MERGED_VERSIONS["extracted_at"]])
     staged_path, staged = _stage(store, newer.select(*schema.fieldNames()), "merge-orders", schema)
     if not staged.isEmpty():
         store.raw_orders_table.upsert(conform_orders(staged))
-        versions = merged.unionByName(staged.select("order_id", "extracted_at"))
-        store.publish("orders_merge_versions", versions.groupBy("order_id").agg(F.max("extracted_at").alias("extracted_at")))
-    fs.delete_own(store.spark, staged_path)
+        merged.append(staged)
+    for path in (latest_path, staged_path):
+        fs.delete_own(store.spark, path)
     return store.raw_orders()
 
 
+def insert_new_customers(store: TableStore, customers: DataFrame) -> DataFrame:
+    """Insert customers whose e-mail is not in the table yet, and return the table.
+
+    The table is stored by a hash of the e-mail, so only the buckets of the new
+    rows are read, and nothing stored is rewritten. Parallel inserts never add
+    the same e-mail twice.
+    """
+    table = store.unique_customers_table
+    table.append_checked(lambda stored: insert_ignore_conflicts(stored, customers), table.parts_of(customers))
+    return table.read()
+
+
 # -- plain append and clustered write ----------------------------------
 def append_orders(store: TableStore, batch: DataFrame) -> DataFrame:
     """Append a batch of order rows as they are; nothing is merged or removed."""

@@ -8,7 +8,7 @@ from the views and published as new table versions, all at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -33,18 +33,17 @@ MART_SORT = {
 }
 
 
-def register_staging_views(store: TableStore) -> dict[str, DataFrame]:
-    """(Re)register the four staging views over the current raw tables."""
-    raw = {
-        "stg_customers": staging.stg_customers(store.read("raw_customers", schemas.CUSTOMERS)),
-        "stg_products": staging.stg_products(store.read("raw_products", schemas.PRODUCTS)),
-        "stg_orders": staging.stg_orders(store.raw_orders()),
-        "stg_order_items": staging.stg_order_items(
-            store.read("raw_order_items", schemas.ORDER_ITEMS)),
+def register_staging_views(store: TableStore, names: Sequence[str] = STAGING_MODELS) -> dict[str, DataFrame]:
+    """(Re)register staging views over the current raw tables, all four by default."""
+    models = {
+        "stg_customers": lambda: staging.stg_customers(store.read("raw_customers", schemas.CUSTOMERS)),
+        "stg_products": lambda: staging.stg_products(store.read("raw_products", schemas.PRODUCTS)),
+        "stg_orders": lambda: staging.stg_orders(store.raw_orders()),
+        "stg_order_items": lambda: staging.stg_order_items(store.read("raw_order_items", schemas.ORDER_ITEMS)),
     }
-    for name, df in raw.items():
-        df.createOrReplaceTempView(name)
-    return {name: store.spark.table(name) for name in raw}
+    for name in names:
+        models[name]().createOrReplaceTempView(name)
+    return {name: store.spark.table(name) for name in names}
 
 
 @contextmanager
@@ -95,9 +94,18 @@ def model_counts(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def materialize_customers_view(store: TableStore) -> DataFrame:
-    """The stg_customers view over the latest raw customers version, also after later loads."""
-    store.on_publish("raw_customers", lambda: register_staging_views(store))
-    return register_staging_views(store)["stg_customers"]
+    """The stg_customers view over the latest raw customers version, also after later loads.
+
+    The warehouse keeps the definition, so loads in other sessions renew the view there too.
+    """
+    store.define_view("stg_customers", "raw_customers")
+    return refresh_views(store, "raw_customers")["stg_customers"]
+
+
+def refresh_views(store: TableStore, table: str) -> dict[str, DataFrame]:
+    """Point the stored views of ``table`` at its current version, in this session."""
+    wanted = store.views_of(table)
+    return register_staging_views(store, wanted) if wanted else {}
 
 
 def materialize_sales_daily(store: TableStore) -> DataFrame:

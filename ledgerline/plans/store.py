@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 from ledgerline import schemas
 from ledgerline.functions import EPOCH, ts_literal
 from ledgerline.plans import fs
-from ledgerline.plans.partitions import MonthPartitionedTable
+from ledgerline.plans.partitions import MonthPartitionedTable, SegmentedTable, by_id_range, by_key_hash
 
 SUCCESS = "_SUCCESS"
 
@@ -31,8 +30,11 @@ SUCCESS = "_SUCCESS"
 # Version folders that this process wrote: it removes no others.
 WRITTEN: set[str] = set()
 
-# Views of this session by warehouse and table: what registers them anew.
-VIEWS: dict[tuple[str, str], Callable[[], object]] = {}
+
+def _in_full(time: str) -> str:
+    """A time's text with all six digits of its fraction, so that texts sort like times."""
+    seconds, _, fraction = time.partition(".")
+    return f"{seconds}.{fraction:0<6}"
 
 
 class TableStore:
@@ -111,13 +113,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def on_publish(self, name: str, register: Callable[[], object]) -> None:
-        """Call ``register`` after each refresh of ``name``, to point views at its new version."""
-        VIEWS.setdefault((self.root, name), register)
+    # -- views ---------------------------------------------------------------
+    def define_view(self, view: str, table: str) -> None:
+        """Store that ``view`` shows ``table``, for every session that works on this warehouse."""
+        fs.write_new(self.spark, posixpath.join(self.root, "_views", table, view), "")
 
-    def refresh_views(self, name: str) -> None:
-        if (self.root, name) in VIEWS:
-            VIEWS[self.root, name]()
+    def views_of(self, table: str) -> list[str]:
+        return fs.list_files(self.spark, posixpath.join(self.root, "_views", table))
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         if not self.exists(name):
@@ -133,15 +135,25 @@ class TableStore:
         return MonthPartitionedTable(self.spark, self.raw_orders_dir, schemas.ORDERS)
 
     @property
-    def raw_order_lines_table(self) -> MonthPartitionedTable:
-        """Order lines with their order's time, for loads that add lines instead of copying them all."""
-        return MonthPartitionedTable(self.spark, posixpath.join(self.root, "raw_order_lines"), schemas.TIMED_ORDER_ITEMS)
+    def merged_versions_table(self) -> SegmentedTable:
+        """When each merged order was extracted."""
+        return by_id_range(self.spark, posixpath.join(self.root, "merged_versions"), schemas.MERGED_VERSIONS)
+
+    @property
+    def unique_customers_table(self) -> SegmentedTable:
+        """Customers of which no two share an e-mail, stored by its hash."""
+        return by_key_hash(self.spark, posixpath.join(self.root, "unique_customers"), schemas.CUSTOMERS, "email")
+
+    @property
+    def raw_order_lines_table(self) -> SegmentedTable:
+        """Order lines for loads that add lines instead of copying them all."""
+        return by_id_range(self.spark, posixpath.join(self.root, "order_lines_by_id"), schemas.ORDER_ITEMS)
 
     def create_raw_orders_if_absent(self) -> None:
         self.raw_orders_table.create_if_absent()
 
-    def raw_orders(self, with_month: bool = False) -> DataFrame:
-        return self.raw_orders_table.read(with_month)
+    def raw_orders(self) -> DataFrame:
+        return self.raw_orders_table.read()
 
     def append_raw_orders(self, rows: DataFrame) -> None:
         """Append conformed order rows; existing files are never touched."""
@@ -158,10 +170,12 @@ class TableStore:
         row = (self.read(name, schemas.CURSOR)
                .select(F.col("cursor").cast("string").alias("c"))
                .first())
-        if not row or not row["c"]:
-            return default
-        seconds, _, fraction = row["c"].partition(".")
-        return f"{seconds}.{fraction:0<6}"
+        return _in_full(row["c"]) if row and row["c"] else default
+
+    def advance_cursor(self, value: str, name: str = "orders_cursor") -> None:
+        """Store ``value`` unless the cursor is already there or further."""
+        if _in_full(value) > self.read_cursor(name):
+            self.write_cursor(value, name)
 
     def write_cursor(self, value: str, name: str = "orders_cursor") -> None:
         df = self.spark.range(1).select(ts_literal(value).alias("cursor"))

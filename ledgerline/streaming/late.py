@@ -105,8 +105,7 @@ def late_arrivals(spark: SparkSession, landing: str, root: str, checkpoint: str,
                 .where(F.col("batch_id") >= low))
         report = store.read("late_arrivals", REPORT_SCHEMA)
         prior = report.where(F.col("batch_id") < low)
-        prior_max = prior.agg(F.date_format(F.max("max_order_ts"),
-                                            "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        prior_max = prior.agg(F.max("max_order_ts").cast("string")).first()[0]
         fresh = batch_report(rows, prior_max)
         store.publish("late_arrivals", prior.unionByName(fresh).coalesce(1))
 

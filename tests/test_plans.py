@@ -39,7 +39,7 @@ def test_backfill_reads_only_touched_months(spark, warehouse):
     store = TableStore(spark, warehouse)
     s = read_sources(spark, data_dir("sf0.001"))
     store.append_raw_orders(s.orders)
-    raw = store.raw_orders(with_month=True).where(F.col("order_month").isin(["2026-09"]))
+    raw = store.raw_orders_table.read(with_part=True).where(F.col("order_month").isin(["2026-09"]))
     assert "PartitionFilters: [isnotnull(order_month" in plan_of(raw)
 
 
