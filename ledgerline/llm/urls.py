@@ -7,6 +7,9 @@ done by Spark's own functions and its machine-learning library.
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -19,33 +22,11 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 
-# Labelled URLs to learn from, made up for this purpose: what kinds of sites to block and to allow.
-BLOCKED = """
-http://casino-royal.example/play http://www.online-casino.example/bonus http://casino-jackpot.example/slots/7
-http://win-big.example/casino http://big-win-slots.example/ http://free-bets.example/today http://best-bets.example/odds
-http://sports-bets.example/live http://free-poker.example/table http://m.poker-win.example/join
-http://cheap-pills.example/order http://www.pills-online.example/buy http://discount-pills.example/cart
-http://cheap-meds.example/pharmacy http://buy-cheap-watches.example/replica http://cheap-loans.example/apply
-http://spam-links.example/farm http://link-farm.example/page http://www.seo-spam.example/backlinks http://content-farm.example/a1
-http://spam-mail.example/list http://click-farm.example/likes http://ads-server.example/banner http://track-ads.example/pixel
-http://m.ads-click.example/track http://ad-track.example/redirect http://popup-ads.example/show http://click-track.example/go
-http://adult-videos.example/watch http://www.adult-cams.example/live http://xxx-adult.example/free http://adult-dating.example/join
-http://hot-x.example/pics http://free-xxx.example/tube http://free-money.example/now http://get-rich-fast.example/secret
-""".split()
-ALLOWED = """
-http://www.citylibrary.example/catalogue http://museum.example/visit/hours http://blog.gardening.example/roses
-http://news.example/world/2024/05 http://www.university.example/research/physics http://school.example/en/timetable
-http://docs.software.example/guide/install http://wiki.example/history/rome http://recipes.example/soup/tomato.html
-http://www.weather.example/forecast/berlin http://m.railway.example/stations http://theatre.example/programme
-http://blog.mountains.example/hiking/12 http://www.orchestra.example/concerts?page=2 http://science.example/article/456
-http://health.example/advice/sleep http://cityhall.example/services http://www.bookshop.example/novels/853
-http://photography.example/lenses.html http://astronomy.example/planets/mars http://blog.teacher.example/maths
-http://forum.carpentry.example/thread/77 http://www.archive.example/maps/1890 http://translation.example/en/fr/
-http://birds.example/species/heron http://www.harbour.example/tides http://m.cinema.example/tonight http://chess.example/openings
-http://www.parliament.example/debates/2023 http://medicine.example/journal/9 http://blog.trains.example/es/533
-http://thermal.example/en/685 http://www.thornton.example/de/612 http://interest.example/en/148.html http://tradition.example/fr/65
-http://whether.example/en/728#top http://m.another.example/en/25 http://www.nation.example/es/978 http://throne.example/en/328
-""".split()
+# URLs to learn from when the caller has none. They were written by hand for
+# this filter, by the kinds of sites that public block lists name (gambling,
+# adult, phishing, trackers, pirated or fake goods, link and money schemes) and
+# the usual public, educational and local sites. None was taken from a corpus.
+LABELLED = Path(__file__).with_name("labelled_urls.csv")
 
 
 def parts(url: str | Column) -> Column:
@@ -69,17 +50,25 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 def _ngrams(host: str, path: str) -> Column:
     """Character n-grams of the host between marks, and of the path."""
-    def of(text: Column, n: int) -> Column:
-        last = F.char_length(text) - n + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, F.lit(n)))).otherwise(F.array().cast("array<string>"))
+    def of(chars: Column) -> Column:
+        # The characters are split once, so a long URL costs no more for each n-gram than a short one.
+        size = F.size(chars)
+
+        def grams(n: int) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(size - n, F.lit(0)))
+            joined = F.transform(starts, lambda i: F.concat(*[chars[i + k] for k in range(n)]))
+            return F.when(size >= n, joined).otherwise(F.array().cast("array<string>"))
+
+        return F.concat(*map(grams, NGRAMS))
 
     marked = F.when(F.col(host) == "", F.lit("")).otherwise(F.concat(F.lit("^"), F.col(host), F.lit("$")))
-    return F.concat(*[of(text, n) for text in (marked, F.col(path)) for n in NGRAMS])
+    return F.flatten(F.transform(F.array(*[F.split(text, "") for text in (marked, F.col(path))]), of))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in table of labelled URLs: ``url`` and ``label``, 1 for those to block."""
-    rows = [(url, 1.0) for url in BLOCKED] + [(url, 0.0) for url in ALLOWED]
+    with LABELLED.open() as file:
+        rows = [(row["url"], float(row["verdict"] == "block")) for row in csv.DictReader(file)]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*[
         F.struct(F.lit(url).alias("url"), F.lit(label).alias("label")) for url, label in rows])))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact, repeats, simhash
@@ -52,10 +54,33 @@ def test_exact_groups(docs):
     kept = exact.drop_exact_copies(docs)
     assert kept.columns == docs.columns and kept.count() == len(groups)
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.kept}
+    assert {(r.doc_id, r.text_sha256) for r in got} == {(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in rows}
+
+
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_texts_that_share_a_digest_stay_apart(docs, monkeypatch, sent):
+    want = Counter(exact.exact_groups(docs).collect()), Counter(exact.drop_exact_copies(docs).collect())
+    monkeypatch.setattr(exact, "digest", lambda plain: F.unhex(F.lpad(F.hex(F.length(plain) % 2), 32, "0")))
+    monkeypatch.setattr(exact, "SENT_DIGESTS", sent)
+    assert (Counter(exact.exact_groups(docs).collect()), Counter(exact.drop_exact_copies(docs).collect())) == want
+
+
+def test_only_possible_copies_are_moved(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(99, "text 7")], "doc_id long, text string")
+    repeated, single = exact._split(exact._hashed(texts, "doc_id"), exact._hashed(texts).select("digest"))
+    assert sorted(r.doc_id for r in repeated.collect()) == [7, 99] and single.count() == 49
+
+
+def _fingerprint(text: str | None) -> int:
+    """The fingerprint as defined: for each bit, whether most hashes of three words in a row have it set."""
+    words = re.findall(rb"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode())
+    shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
 def test_near_duplicates(docs):
-    rows = [(r.doc_id, simhash.fingerprint(r.text) % 2**64) for r in docs.collect()]
+    rows = [(r.doc_id, _fingerprint(r.text)) for r in docs.collect()]
     group = {}
     for _, print_ in rows:
         if print_ not in group:
