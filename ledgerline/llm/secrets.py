@@ -5,6 +5,7 @@ keys, and long hexadecimal strings. A fourth kind, ``random``, is any other long
 string that passes a battery of randomness tests for the encoding its
 characters suggest: an even use of the alphabet (chi-squared), runs of
 characters of one kind, and how each character follows from the one before it.
+What order letters have in ordinary words is counted in the texts themselves.
 Each test tells how unlikely the string is as ordinary text, that is words,
 names and paths, and the three are combined into one p-value. How random
 ordinary text can look by chance depends on the string's length, so the
@@ -42,14 +43,8 @@ ALPHABETS = {
 TEXT_MATCH = 0.05  # chance that two letters of ordinary text are the same, at the least
 UNEVEN = 1.6  # ordinary strings of a small alphabet repeat characters so many times as often as random ones
 CHANGES = 0.35  # chance that a character of ordinary text is of another kind than the one before it, at the most
-# How rarely each letter (column) follows each letter (row group) in words of
-# European languages and in program code, as thirds of -log10 of its chance.
-FOLLOWS = (
-    "75449756565343959332557776 38672988348387469346378948 39683992364488289563599976 28851799387585379567479968 56446567485352857234668476 49874489188568288466499969 "
-    "38482665396574589536289978 29871998387465379573678979 55343457665352467433759695 28761888487676388865478888 29772887494587289544466979 27852479367387379844488959 "
-    "24981989389547349936498989 39433739366685369942457967 75537557566432649244456997 39672797499398259364399959 66656666666656666663066666 37552747375744379544477956 "
-    "39482845385577449832488968 39672683297777359344477657 56563559565332649333678795 28881886387785389667698976 27762774286585378457685846 47373757377747737761777577 "
-    "44464565575443527442774767 25762875387563468677455833").replace(" ", "")
+WORD = "[A-Za-z]{2,19}"  # ordinary words: runs of letters too short to be a candidate
+UNSEEN = 26.0  # pairs that every letter counts as seen with, spread evenly, before any text is read
 LENGTHS = (20, 28, 40, 64, 128)  # lower ends of the ranges of lengths
 STRUCTURE_LIMIT = 3.3  # standard deviations beyond which runs or correlation show structure
 LEAST_VALUE = 8  # characters of an assigned secret
@@ -104,14 +99,30 @@ def _encoding(chars: str) -> Column:
                     F.lit([size == 26 for size in sizes]).alias("whole"))
 
 
-def _unlike_text(token: Column, encoding: Column) -> Column:
+def letter_order(texts: DataFrame) -> list[float]:
+    """For each letter (in rows of 26) and the next: log10 of how many times as likely it is in a random string as in words.
+
+    All words of ``texts`` count, each distinct one once for all its occurrences.
+    """
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").count()
+    places = F.transform(F.split("word", ""), lambda c: F.ascii(c) - ord("a"))
+    pairs = _let(places, lambda p: F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), lambda a, b: a * 26 + b))
+    counts = {r["pair"]: r["n"] for r in words.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("n")).collect()}
+    table = []
+    for first in range(26):
+        seen = [counts.get(first * 26 + second, 0) + UNSEEN / 26 for second in range(26)]
+        table += [math.log10(sum(seen) / 26 / n) for n in seen]
+    return table
+
+
+def _unlike_text(token: Column, encoding: Column, order: list[float]) -> Column:
     """log10 of how many times as likely the runs and the order of letters are in a random string as in ordinary text.
 
     Both are steps of one chain of characters, so their chances multiply, and
     ordinary text reaches a ratio of r with a chance of 1/r at the most.
     """
     places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(LOWER + UPPER + DIGITS), c))
-    follows = F.lit([int(x) / 3 - math.log10(26) for x in FOLLOWS])
+    follows = F.lit(order)
 
     def step(a: Column, b: Column) -> Column:
         kind = lambda place: F.floor((place + 25) / 26).cast("int")
@@ -121,7 +132,7 @@ def _unlike_text(token: Column, encoding: Column) -> Column:
     return _let(places, lambda p: _total(F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1), step)))
 
 
-def _tested(token: Column) -> Column:
+def _tested(token: Column, order: list[float]) -> Column:
     """The battery's verdict on a string: its range of lengths, and tenths of -log10 of its p-value.
 
     The p-value is the chance that ordinary text looks as random in all three
@@ -179,7 +190,7 @@ def _tested(token: Column) -> Column:
         return F.struct(band.alias("band"), F.when(structured, 0).otherwise(
             F.least(F.floor(10 * joint), F.lit(MOST_TENTHS))).cast("int").alias("tenths"))
 
-    start = _let(encoding, lambda e: F.struct(token.alias("token"), e["chars"].alias("alphabet"), _unlike_text(token, e).alias("unlike")))
+    start = _let(encoding, lambda e: F.struct(token.alias("token"), e["chars"].alias("alphabet"), _unlike_text(token, e, order).alias("unlike")))
     return _let(_let(_let(_let(_let(start, counted), centred), summed), scored), judged)
 
 
@@ -210,8 +221,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     assigned = F.filter(_matches(ASSIGN, 2), lambda m: F.char_length(m["part"]) >= LEAST_VALUE)
     base = F.array_sort(F.concat(_spans("assign", assigned), _spans("access", _matches(ACCESS)), _spans("hex", _matches(HEX))))
+    order = letter_order(texts)
     candidates = F.transform(_matches(CANDIDATE), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), _tested(m["part"]).alias("test")))
+        m["start"].alias("start"), m["end"].alias("end"), _tested(m["part"], order).alias("test")))
     found = stage_table(texts.select("doc_id", base.alias("base"), candidates.alias("candidates")), "secrets")
     # Strings of a known kind are no discoveries of the tests, so they do not count for the rate either.
     found = found.select("doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
