@@ -23,13 +23,15 @@ from ledgerline.operators import (
     approx,
     cursor,
     dashboards,
+    dictionary,
     joins,
     marts,
     quality,
     staging,
+    together,
     versions,
 )
-from ledgerline.plans import daily, fs, history, loads, models, quarantine
+from ledgerline.plans import daily, fs, history, loads, models, quarantine, upkeep
 from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 from ledgerline.session import fresh_dir
@@ -337,6 +339,12 @@ def insert_ignore_conflicts(spark: SparkSession, source_dir: str,
     return loads.insert_new_customers(_store(spark, warehouse), read_sources(spark, source_dir).customers)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten others most often bought in the same paid order."""
+    s = read_sources(spark, source_dir)
+    return together.products_bought_together(s.orders, s.order_items)
+
+
 def cursor_missed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that arrived in the extracts but that the strict-cursor load never loaded."""
     extracts = read_sources(spark, source_dir).order_extracts
@@ -409,6 +417,14 @@ def backfill_orders(spark: SparkSession, source_dir: str, warehouse: str | None
     return loads.backfill_date_range(_store(spark, warehouse), read_sources(spark, source_dir).orders, start_date, end_date)
 
 
+def repair_raw_orders(spark: SparkSession, source_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    """Run the pending daily loads, then reload the days on which raw orders differ from the source."""
+    store, s = _store(spark, warehouse), read_sources(spark, source_dir)
+    loads.replay_daily_loads(store, s.order_extracts)
+    return upkeep.repair_raw_orders(store, s.orders)
+
+
 def merge_orders(spark: SparkSession, source_dir: str,
                  warehouse: str | None = None) -> DataFrame:
     """Upsert every extract batch into raw orders so each order holds its latest version."""
@@ -509,6 +525,15 @@ def build_marts(spark: SparkSession, source_dir: str,
     return models.model_counts(models.build_marts(store))
 
 
+def data_dictionary(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the raw tables, build the marts, and describe every column of them."""
+    store = _store(spark, warehouse)
+    _load_raw(store, source_dir)
+    built = models.build_marts(store)
+    raw = {name: store.read(name) for name in ("raw_customers", "raw_products", "raw_order_items")}
+    return dictionary.data_dictionary(raw | {"raw_orders": store.raw_orders()} | {name: built[name] for name in models.MART_MODELS})
+
+
 def daily_run(spark: SparkSession, source_dir: str, warehouse: str | None = None,
               raise_on_failure: bool = True) -> DataFrame:
     """Run the daily job and report the row counts of what it published.

@@ -58,12 +58,18 @@ class SegmentedTable:
     def _commit_path(self, number: int) -> str:
         return posixpath.join(self.commits, f"{number:012d}.json")
 
-    def _commit(self, change: Callable[[dict], dict]) -> None:
-        """Store ``change`` of the newest state; start over if another writer was faster."""
+    def _commit(self, change: Callable[[dict], dict | None]) -> bool:
+        """Store ``change`` of the newest state; start over if another writer was faster.
+
+        False if ``change`` gives None, because the state no longer allows it.
+        """
         while True:
             number, state = self._current()
-            if fs.write_new(self.spark, self._commit_path(number + 1), json.dumps(change(state))):
-                return
+            changed = change(state)
+            if changed is None:
+                return False
+            if fs.write_new(self.spark, self._commit_path(number + 1), json.dumps(changed)):
+                return True
 
     def create_if_absent(self) -> None:
         if not fs.exists(self.spark, self.commits):
@@ -145,17 +151,34 @@ class SegmentedTable:
         """Put ``change`` of the stored rows of ``parts`` (with their part) in their place.
 
         The new rows must lie in these parts. Rows that another writer appends
-        meanwhile stay.
+        meanwhile stay. If another one replaces some of the parts meanwhile, the
+        change is worked out again from what it left.
         """
-        _, before = self._current()
-        added = self._write(change(self._rows(before, parts=parts)))
-
-        def swap(state: dict) -> dict:
-            left = {s: [p for p in held if s not in before["segments"] or p not in parts]
-                    for s, held in state["segments"].items()}
-            return state | {"segments": {s: held for s, held in left.items() if held} | added}
+        while True:
+            _, before = self._current()
+            added = self._write(change(self._rows(before, parts=parts)))
+            turns = {p: before.get("replaced", {}).get(p, 0) for p in parts}
+
+            def swap(state: dict, before: dict = before, added: dict = added, turns: dict = turns) -> dict | None:
+                replaced = state.get("replaced", {})
+                if any(replaced.get(p, 0) != turn for p, turn in turns.items()):
+                    return None
+                left = {s: [p for p in held if s not in before["segments"] or p not in parts]
+                        for s, held in state["segments"].items()}
+                return state | {"segments": {s: held for s, held in left.items() if held} | added,
+                                "replaced": replaced | {p: turn + 1 for p, turn in turns.items()}}
+
+            if self._commit(swap):
+                return
 
-        self._commit(swap)
+    def data_files(self) -> dict[str, int]:
+        """How many files a reader of each part opens."""
+        count: dict[str, int] = {}
+        for segment, held in self._current()[1]["segments"].items():
+            for part in held:
+                names = fs.list_files(self.spark, posixpath.join(self.path, f"segment={segment}", f"{self.part_name}={part}"))
+                count[part] = count.get(part, 0) + sum(n.endswith(".parquet") for n in names)
+        return count
 
     def compact(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Put ``change`` of all stored rows in their place, as one segment."""

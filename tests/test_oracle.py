@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
-from ledgerline.operators import cursor, dashboards, joins, marts, quality, staging, versions
-from ledgerline.plans import daily, history, loads, models, quarantine
+from ledgerline.operators import cursor, dashboards, dictionary, joins, marts, quality, staging, together, versions
+from ledgerline.plans import daily, history, loads, models, quarantine, upkeep
 from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
 
@@ -74,6 +74,9 @@ CASES = {
     "stream_latest_order_status": latest.STREAM_LATEST_ORDER_STATUS_SQL,
     "stream_orders_by_status": latest.STREAM_ORDERS_BY_STATUS_SQL,
     "stream_sales_daily": latest.STREAM_SALES_DAILY_SQL,
+    "repair_raw_orders": upkeep.REPAIR_RAW_ORDERS_SQL,
+    "products_bought_together": together.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "data_dictionary": dictionary.data_dictionary_sql(),
     "stream_late_arrivals": late.STREAM_LATE_ARRIVALS_SQL,
 }
 

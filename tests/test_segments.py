@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerline import schemas
-from ledgerline.plans import fs, loads, models, partitions
+from ledgerline.plans import fs, loads, models, partitions, upkeep
 from ledgerline.plans.store import TableStore
 
 
@@ -125,3 +125,36 @@ def test_replay_never_moves_the_cursor_back(spark, warehouse):
     loads.incremental_load_orders(store, _orders(spark, (2, "new", 20)))
     loads.replay_daily_loads(store, _orders(spark, (1, "new", 1), (3, "new", 5)))
     assert store.read_cursor().startswith("2024-03-20")
+
+
+def test_compaction_leaves_few_files_and_all_rows(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    for n in range(4):
+        loads.append_orders(store, _orders(spark, *[(i, "new", 1) for i in range(n, n + 30)]))
+    loads.append_orders(store, spark.createDataFrame([(1, 1, dt.datetime(2024, 5, 1), None), (2, 1, None, None)], schemas.ORDERS))
+    before = sorted(map(str, store.raw_orders().collect()))
+    report = {r.order_month: tuple(r)[1:] for r in upkeep.compact_raw_orders(store, rows_per_file=50).collect()}
+    assert report["2024-03"][0] == 120 and report["2024-03"][1] >= 4 and report["2024-03"][2] == 3
+    assert report["2024-05"] == report["unknown"] == (1, 1, 1)
+    assert sorted(map(str, store.raw_orders().collect())) == before
+    segments = store.raw_orders_table.segments()
+    upkeep.compact_raw_orders(store, rows_per_file=50)
+    assert store.raw_orders_table.segments() == segments
+
+
+def test_repaired_days_equal_the_source(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    loads.append_orders(store, _orders(spark, (1, "new", 1), (2, "new", 2), (2, "new", 2), (3, "new", 3), (9, "new", 4), (5, "new", 6)))
+    source = _orders(spark, (1, "new", 1), (2, "new", 2), (3, "paid", 3), (4, None, 3), (5, "new", 7))
+    report = {r.order_date.day: tuple(r)[1:] for r in upkeep.repair_raw_orders(store, source).collect()}
+    assert report == {2: (0, 0, 1, 1), 3: (1, 1, 0, 2), 4: (0, 0, 1, 0), 6: (0, 0, 1, 0), 7: (1, 0, 0, 1)}
+    assert sorted(map(str, store.raw_orders().collect())) == sorted(map(str, source.select(*schemas.ORDERS.fieldNames()).collect()))
+    assert upkeep.repair_raw_orders(store, source).isEmpty()
+
+
+def test_parallel_replacements_of_one_month(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    source = _orders(spark, *[(i, "new", 1 + i % 5) for i in range(20)])
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: loads.backfill_date_range(store, source, "2024-03-01", "2024-03-05"), range(4)))
+    assert sorted(r.order_id for r in store.raw_orders().collect()) == list(range(20))
