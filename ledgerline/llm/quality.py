@@ -4,7 +4,7 @@ Every word, each of its character n-grams, and each repetition of the word
 before it hash to a bucket with a learned vector. A document is the average of
 its vectors, and a softmax layer turns the average into class probabilities.
 The model is fitted with numpy by stochastic gradient descent on a bounded
-sample of labelled documents. For scoring, each bucket's vector is multiplied
+sample of labelled documents, of which the fit sees only the shares of buckets. For scoring, each bucket's vector is multiplied
 with the softmax weights beforehand, so a document takes one sum of numbers.
 """
 
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.ragged import chunks, distinct, flat, is_space, spread, sum_by
 
@@ -24,6 +25,7 @@ BUCKETS = 1 << 17
 NGRAMS = (2, 3, 4)
 REPEATED = 0  # bucket of a word that repeats the one before it
 WORDS_AT_ONCE = 100_000
+HISTOGRAM = T.StructType([T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("shares", T.ArrayType(T.FloatType()))])
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -94,12 +96,22 @@ def _histograms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return result
 
 
-def fit(texts: pa.Array, labels: np.ndarray, size: int = 8, steps: int = 1200, batch: int = 16, rate: float = 30.0, seed: int = 7) -> np.ndarray:
+@F.arrow_udf(HISTOGRAM)
+def histogram(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Buckets of each text and their shares, as a column."""
+    for texts in batches:
+        rows = _histograms(texts)
+        ends = pa.array(np.cumsum([0, *(len(buckets) for buckets, _ in rows)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, kind), *(row[i] for row in rows)]))
+                 for i, kind in enumerate((np.int32, np.float32))]
+        yield pa.StructArray.from_arrays(lists, ["buckets", "shares"])
+
+
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 8, steps: int = 1200, batch: int = 16, rate: float = 30.0, seed: int = 7) -> np.ndarray:
     """Learn vectors and softmax weights in ``steps`` batches; returns each bucket's log-odds of label 1.
 
-    The last entry is the log-odds that every document starts from.
+    Each of ``rows`` has a document's buckets and their shares. The last entry is the log-odds that every document starts from.
     """
-    rows = _histograms(texts)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     weights, bias = random.normal(0, 0.5, (size, 2)).astype(np.float32), np.zeros(2, np.float32)
@@ -152,16 +164,19 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> np.
     """Fit on at most ``sample`` labelled documents that are not held out.
 
     They are chosen by a hash of their id, so reruns agree. Of documents that
-    share an id, the first text in code-point order stands for all. Without any
-    label, every document scores one half.
+    share an id, the first text in code-point order stands for all. What comes to
+    the driver is at most one number for each bucket and document, however long
+    the texts are. Without any label, every document scores one half.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).select("doc_id", "quality")
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    rows = texts.select("doc_id", "quality", histogram("text").alias("found")).select("doc_id", "quality", "found.*").toArrow()
     rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("quality", "ascending")]))
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
-    return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(int))
+    found = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(rows["buckets"], rows["shares"], strict=True)]
+    return fit(found, rows["quality"].to_numpy().astype(int))
 
 
 def scorer(docs: DataFrame, model: np.ndarray) -> Callable[[Column | str], Column]:

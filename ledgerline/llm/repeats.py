@@ -8,7 +8,9 @@ Only where such a half is repeated are windows extended to twice that length:
 again first a sample by content, then those between, whose words may be covered
 by repeated ones on both sides already. What survives the last level is removed.
 
-Windows are compared by 64-bit hashes of their words.
+Halves only narrow the search and are compared by 64-bit hashes. What is removed
+is decided on full windows, compared by two independent hashes of 64 bits each:
+among 10^14 windows, the chance that any two different ones agree is below 10^-10.
 """
 
 from __future__ import annotations
@@ -49,33 +51,41 @@ class Words:
         starts = np.flatnonzero(first)
         codes, found, offsets = distinct(data, starts)
         found, offsets = found.tobytes(), offsets.tolist()
-        hashes = [xxhash.xxh64_intdigest(found[a:b].rstrip()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        self.hashes = np.array(hashes, np.uint64)[codes]
+        digests = b"".join(xxhash.xxh3_128_digest(found[a:b].rstrip()) for a, b in zip(offsets[:-1], offsets[1:], strict=True))
+        self.hashes, self.checks = (part[codes] for part in np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
         self.bounds = np.searchsorted(starts, at)
         self.sizes = np.diff(self.bounds)
-        powers, self.inverse = _powers(MULTIPLIER, len(codes)), _powers(pow(MULTIPLIER, -1, 1 << 64), len(codes))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers[:-1], dtype=np.uint64)])
+        self.powers, self.inverse = _powers(MULTIPLIER, len(codes)), _powers(pow(MULTIPLIER, -1, 1 << 64), len(codes))
+        self.sums = self._sums(self.hashes)
 
-    def windows(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def _sums(self, hashes: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self.powers[:-1], dtype=np.uint64)])
+
+    def windows(self, starts: np.ndarray, length: int, sums: np.ndarray | None = None) -> np.ndarray:
         """A hash of ``length`` words from each start on, the same wherever they stand."""
-        total = self.sums[starts + length] - self.sums[starts]
+        sums = self.sums if sums is None else sums
+        total = sums[starts + length] - sums[starts]
         total *= self.inverse[starts]  # as if all started at the first word
         total ^= total >> np.uint64(32)
         total *= np.uint64(0xD6E8FEB86659FD93)
         return total ^ (total >> np.uint64(32))
 
+    def named(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Both hashes of the windows, one row each."""
+        return np.stack([self.windows(starts, length), self.windows(starts, length, self._sums(self.checks))])
+
     def starts(self, length: int) -> np.ndarray:
         """Where a window of ``length`` words fits within its text."""
         return spread(self.bounds[:-1], np.maximum(self.sizes - length + 1, 0))
 
 
 def _half_windows(words: Words, window: int, half: int) -> tuple[np.ndarray, np.ndarray]:
-    """From every full window the half-length window with the least hash: hashes and starts."""
+    """From every full window the half-length window with the least hash: hashes (the second ones zero) and starts."""
     span = window - half + 1
     mark = np.uint64((1 << max(1, (span - 1).bit_length())) - 1)
     full = words.starts(window)
     if not len(full):
-        return np.empty(0, np.uint64), full
+        return np.empty((2, 0), np.uint64), full
     every = np.arange(len(words.hashes) - half + 1)
     hashes = words.windows(every, half)
     turn = every % span
@@ -92,7 +102,17 @@ def _half_windows(words: Words, window: int, half: int) -> tuple[np.ndarray, np.
         chosen = (least[full] & mark).astype(np.int64)
         places.append(full + ((chosen if order is turn else span - 1 - chosen) - full) % span)
     place = np.unique(np.concatenate(places))
-    return hashes[place] & ~mark, place
+    return np.stack([hashes[place] & ~mark, np.zeros(len(place), np.uint64)]), place
+
+
+def _grouped(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of windows with the same two hashes: one member of each, each window's group, and the sizes."""
+    order = np.lexsort(names[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = (names[:, order[1:]] != names[:, order[:-1]]).any(axis=0)
+    of = np.empty(len(order), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return order[new], of, np.bincount(of, minlength=int(new.sum()))
 
 
 def _marks(lists: pa.Array, words: Words) -> np.ndarray:
@@ -110,17 +130,16 @@ def _within(marked: np.ndarray, before: int, after: int) -> np.ndarray:
     return total[np.minimum(i + after + 1, len(marked))] > total[np.maximum(i - before, 0)]
 
 
-def _candidates(words: Words, halves: np.ndarray, window: int, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Full windows that hold a repeated half: starts, hashes, and which are in the sample."""
+def _candidates(words: Words, halves: np.ndarray, window: int, half: int) -> tuple[np.ndarray, np.ndarray]:
+    """Full windows that hold a repeated half: their starts, and which are in the sample."""
     full = words.starts(window)
     full = full[_within(halves, 0, window - half)[full]] if len(full) else full
-    hashes = words.windows(full, window)
-    return full, hashes, hashes % np.uint64(SAMPLED) == 0
+    return full, words.windows(full, window) % np.uint64(SAMPLED) == 0
 
 
 def _between(words: Words, halves: np.ndarray, found: np.ndarray, window: int, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Candidates outside the sample, and the hashes of those that repeated sampled windows cover already."""
-    full, hashes, sampled = _candidates(words, halves, window, half)
+    full, sampled = _candidates(words, halves, window, half)
     repeated = np.flatnonzero(found)
     covered = np.zeros(len(full), bool)
     if len(repeated) > 1:
@@ -130,51 +149,53 @@ def _between(words: Words, halves: np.ndarray, found: np.ndarray, window: int, h
         text = np.searchsorted(words.bounds, [low, high], side="right")
         covered = inside & (high - low <= window) & (text[0] == text[1])
     keep = ~sampled & ~covered
-    return hashes[keep], full[keep], hashes[~sampled & covered]
+    return words.named(full[keep], window), full[keep], words.named(full[~sampled & covered], window)
 
 
 def _emit(pick: Callable[..., tuple[np.ndarray, ...]]) -> Callable:
     """Rows of hash, document key and place for the windows that ``pick`` chooses.
 
-    ``pick`` may add hashes that matter to other texts only. Windows that occur twice within a batch are known to be repeated. They are
-    marked by a negative place, and a single row tells the other tasks of
-    their hash; so a passage that fills the table is not sent to one task.
+    ``pick`` may add hashes that matter to other texts only. Windows that occur
+    twice within a batch are known to be repeated. They are marked by a negative
+    place, and a single row tells the other tasks of their hashes; so a passage
+    that fills the table is not sent to one task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, others, row = [], [np.empty(0, np.uint64)], 0
+            parts, others, row = [], [], 0
             for texts in chunks(batch["text"]):
                 own = batch.slice(row, len(texts))
                 row += len(texts)
                 words = Words(texts)
-                hashes, starts, *other = pick(words, *[_marks(own[c], words) for c in own.schema.names if c not in ("doc_id", "key", "text")])
+                names, starts, *other = pick(words, *[_marks(own[c], words) for c in own.schema.names if c not in ("doc_id", "key", "text")])
                 others += other
                 text = np.searchsorted(words.bounds, starts, side="right") - 1
-                parts.append((hashes.view(np.int64), own["key"].to_numpy()[text],
+                parts.append((names, own["key"].to_numpy()[text],
                               (words.sizes[text] << 32) | (starts - words.bounds[text])))
             if not parts:
                 continue
-            hashes, keys, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-            values, of, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            names, keys, places = (np.concatenate(x, axis=-1) for x in zip(*parts, strict=True))
+            one, of, counts = _grouped(names)
             places = np.where(counts[of] > 1, ~places, places)
-            told = np.unique(np.concatenate([values[counts > 1], np.concatenate(others).view(np.int64)]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in ((hashes, told), (keys, told), (places, np.full(len(told), SEEN)))],
-                ["hash", "key", "place"])
+            told = np.concatenate([names[:, one[counts > 1]], *others], axis=1)
+            told = told[:, _grouped(told)[0]]
+            hashes, checks = np.concatenate([names, told], axis=1).view(np.int64)
+            keys, places = np.concatenate([keys, told[0].view(np.int64)]), np.concatenate([places, np.full(told.shape[1], SEEN)])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, checks, keys, places)], ["hash", "second", "key", "place"])
 
     return run
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the rows dealt by hash, keep the places whose hash occurs more than once."""
+    """Of the rows dealt by hash, keep the places whose two hashes occur more than once."""
     batches = list(batches)
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    hashes, keys, places = (table[c].to_numpy() for c in ("hash", "key", "place"))
+    hashes, checks, keys, places = (table[c].to_numpy() for c in ("hash", "second", "key", "place"))
     known = places < 0
-    _, of, counts = np.unique(hashes[~known], return_inverse=True, return_counts=True)
+    _, of, counts = _grouped(np.stack([hashes[~known], checks[~known]]))
     again = known.copy()
     again[~known] = counts[of] > 1
     again &= places != SEEN
@@ -186,7 +207,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(texts: DataFrame, pick: Callable, name: str) -> DataFrame:
     """For each text, the places of the windows chosen by ``pick`` that occur more than once."""
-    rows = texts.mapInArrow(_emit(pick), "hash long, key long, place long")
+    rows = texts.mapInArrow(_emit(pick), "hash long, second long, key long, place long")
     dealt = rows.repartition(F.when(F.col("place") < 0, F.xxhash64("key", "place")).otherwise(F.col("hash")))
     return dealt.mapInArrow(_find, "key long, size int, place int").groupBy("key", "size").agg(F.collect_set("place").alias(name))
 
@@ -237,8 +258,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     halves = _repeated(texts.select("key", "text"), lambda words: _half_windows(words, window, half), "halves")
 
     def sample(words: Words, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        full, hashes, sampled = _candidates(words, halves, window, half)
-        return hashes[sampled], full[sampled]
+        full, sampled = _candidates(words, halves, window, half)
+        return words.named(full[sampled], window), full[sampled]
 
     def fill(words: Words, halves: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, ...]:
         return _between(words, halves, found, window, half)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -131,3 +132,9 @@ def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     for result in (exact.exact_groups(none), exact.drop_exact_copies(none), simhash.near_duplicates(none), simhash.drop_near_copies(none), repeats.remove_repeats(none)):
         assert result.isEmpty()
+
+
+def test_windows_that_share_one_hash_stay_apart():
+    rows = {"hash": [5, 5, 5, 9], "second": [1, 2, 2, 1], "key": [10, 11, 12, 13], "place": [0, 1, 2, 3]}
+    found = pa.Table.from_batches(repeats._find(pa.table(rows).to_batches()))
+    assert found["key"].to_pylist() == [11, 12]
