@@ -27,11 +27,12 @@ from ledgerline.operators import (
     joins,
     marts,
     quality,
+    restated,
     staging,
     together,
     versions,
 )
-from ledgerline.plans import daily, fs, history, loads, models, quarantine, upkeep
+from ledgerline.plans import daily, fs, history, loads, models, quarantine, tested, upkeep
 from ledgerline.plans.scratch import stage_at
 from ledgerline.plans.store import TableStore
 from ledgerline.session import fresh_dir
@@ -525,6 +526,21 @@ def build_marts(spark: SparkSession, source_dir: str,
     return models.model_counts(models.build_marts(store))
 
 
+def publish_tested_marts(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and test the marts aside, release them if every test passes, and show their rows and money.
+
+    A failed test is raised, and readers keep the marts that were released before.
+    """
+    s = read_sources(spark, source_dir)
+    return tested.mart_totals(tested.publish_tested_marts(_store(spark, warehouse), s.customers, s.products, s.orders, s.order_items))
+
+
+def sales_daily_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's sales figures after every extract batch that changed them."""
+    s = read_sources(spark, source_dir)
+    return restated.sales_daily_history(s.order_extracts, s.order_items)
+
+
 def data_dictionary(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the raw tables, build the marts, and describe every column of them."""
     store = _store(spark, warehouse)

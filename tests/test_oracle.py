@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import jobs
-from ledgerline.operators import cursor, dashboards, dictionary, joins, marts, quality, staging, together, versions
+from ledgerline.operators import cursor, dashboards, dictionary, joins, marts, quality, restated, staging, together, versions
 from ledgerline.plans import daily, history, loads, models, quarantine, upkeep
 from ledgerline.streaming import dedup, ingest, late, latest
 from tests.conftest import assert_same_rows, data_dir
@@ -76,6 +76,7 @@ CASES = {
     "stream_sales_daily": latest.STREAM_SALES_DAILY_SQL,
     "repair_raw_orders": upkeep.REPAIR_RAW_ORDERS_SQL,
     "products_bought_together": together.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "sales_daily_history": restated.SALES_DAILY_HISTORY_SQL,
     "data_dictionary": dictionary.data_dictionary_sql(),
     "stream_late_arrivals": late.STREAM_LATE_ARRIVALS_SQL,
 }
