@@ -6,23 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.staging import paid_orders
+from ledgerline.session import stage_table
 
+# Pairs that one task counts; it holds them in memory, with their counts.
+PAIRS_PER_TASK = 2_000_000
 
-def products_bought_together(orders: DataFrame, items: DataFrame, best: int = 10) -> DataFrame:
+
+def products_bought_together(orders: DataFrame, items: DataFrame, best: int = 10,
+                             pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """For each product the ``best`` others that most paid orders have together with it.
 
     An order counts once for a pair, however many lines it has of either. Pairs
-    are counted in part before the shuffle, and each task passes on only its
-    own best ones of a product, so a bestseller's long list never meets in one place.
+    are dealt out by product so that a task counts about ``pairs_per_task`` of
+    them, and needs the same memory however many orders there are. A bestseller's
+    pairs are dealt to several tasks, each of which passes on only its own best
+    ones; pairs of two bestsellers are counted in part before they meet.
     """
     lines = items.join(paid_orders(orders).select("order_id"), "order_id", "left_semi")
-    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products")).where(F.size("products") > 1)
-    pairs = (baskets.select("products", F.explode("products").alias("product_id"))
-             .select("product_id", F.explode("products").alias("other_product_id"))
+    baskets = stage_table(
+        lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products")).where(F.size("products") > 1), "baskets")
+    others = F.size("products").cast("bigint") - 1
+    n_pairs = baskets.agg(F.sum((others + 1) * others)).first()[0] or 0
+    parts = max(n_pairs // pairs_per_task + 1, baskets.sparkSession.sparkContext.defaultParallelism)
+
+    pieces = F.ceil(F.sum(others) * 10 / pairs_per_task).cast("int")
+    bestsellers = (baskets.select("products", F.explode("products").alias("product_id"))
+                   .groupBy("product_id").agg(pieces.alias("pieces")).where("pieces > 1"))  # at most 10 for each task
+    pairs = (baskets.repartition(parts, "order_id").select("products", F.explode("products").alias("product_id"))
+             .join(F.broadcast(bestsellers), "product_id", "left")
+             .select("product_id", "pieces", F.explode("products").alias("other_product_id"))
              .where("product_id <> other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders_together")))
+             .join(F.broadcast(bestsellers.select(F.col("product_id").alias("other_product_id"), F.lit(True).alias("both"))),
+                   "other_product_id", "left")
+             .withColumn("both", F.col("pieces").isNotNull() & F.col("both").isNotNull()))
+    piece = F.coalesce(F.pmod(F.hash("other_product_id"), "pieces"), F.lit(0))
+    together = F.count(F.lit(1)).alias("orders_together")
+    counted = (pairs.where("NOT both").select("product_id", "other_product_id", piece.alias("piece"))
+               .repartition(parts, "product_id", "piece")
+               .groupBy("product_id", "piece", "other_product_id").agg(together).drop("piece")
+               .unionByName(pairs.where("both").groupBy("product_id", "other_product_id").agg(together)))
     ranked = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
-    return (pairs.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= best)
+    return (counted.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= best)
             .select("product_id", "rank", "other_product_id", "orders_together"))
 
 
