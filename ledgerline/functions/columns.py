@@ -48,11 +48,12 @@ def whole_second(c: Column | str) -> Column:
     """Drop the fraction of a second from a zoneless timestamp.
 
     Subtracting the fraction truncates (23:59:59.9 stays on the same day) and,
-    unlike ``date_trunc``, never passes through a session time zone.
+    unlike ``date_trunc``, never passes through a session time zone. Whole
+    microseconds are subtracted, as intervals take several times as long.
     """
     c = _col(c)
-    fraction = F.extract(F.lit("SECOND"), c) % 1
-    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
+    fraction = (F.extract(F.lit("SECOND"), c) % 1 * 1_000_000).cast("bigint")
+    return F.timestamp_add("MICROSECOND", -fraction, c)
 
 
 def month_text(c: Column | str) -> Column:

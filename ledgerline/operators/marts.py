@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import line_amount, money_sum, ts_literal
+from ledgerline.functions import is_paid, line_amount, money_sum, ts_literal, whole_second
 from ledgerline.operators.joins import join_dimension, lines_with_category
 from ledgerline.operators.staging import paid_orders, stg_customers, stg_products
 
@@ -112,12 +112,12 @@ def sales_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
 def customer_order_stats(orders: DataFrame) -> DataFrame:
     """Per buyer of paid orders: distinct paid orders and first and last time."""
     return (
-        paid_orders(orders)
+        orders.where(is_paid())
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
-            F.min("order_ts").alias("first_order_date"),
-            F.max("order_ts").alias("last_order_date"),
+            whole_second(F.min("order_ts")).alias("first_order_date"),
+            whole_second(F.max("order_ts")).alias("last_order_date"),
         )
     )
 
