@@ -21,6 +21,9 @@ from ledgerline.operators.staging import paid_orders, stg_customers, stg_product
 DEFAULT_COUNT = 0
 DEFAULT_TIME = "1970-01-01 00:00:00"
 
+# Order lines that one task joins and sums; it holds them in memory.
+LINES_PER_TASK = 1_000_000
+
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order_id: exact line total and number of lines."""
@@ -30,20 +33,23 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def paid_line_totals(orders: DataFrame, items: DataFrame, products: DataFrame, **join_options) -> DataFrame:
+def paid_line_totals(orders: DataFrame, items: DataFrame, products: DataFrame,
+                     lines_per_task: int = LINES_PER_TASK, **join_options) -> DataFrame:
     """Units and amount of the paid order lines per order and trimmed category, with buyer and day.
 
     Each mart follows from this table by one grouping, so the order lines (the
     largest table) meet the orders once for all of them. Lines whose product
     is unknown have ``known_product`` false: they count towards orders but not
-    towards any category.
+    towards any category. The more lines there are, the more tasks share them,
+    so a task needs the same memory for any number of lines.
     """
+    parts = max(items.count() // lines_per_task + 1, items.sparkSession.sparkContext.defaultParallelism)
     categories = stg_products(products).select(
         "product_id", "category", F.lit(True).alias("known_product"))
     lines = join_dimension(items.select("order_id", "product_id", "qty", "item_price"),
                            categories, "product_id", "left", **join_options)
-    paid = paid_orders(orders).select("order_id", "customer_id", F.to_date("order_ts").alias("date"))
-    return lines.join(paid, "order_id").groupBy(
+    paid = orders.where(is_paid()).select("order_id", "customer_id", F.to_date("order_ts").alias("date"))
+    return lines.repartition(parts, "order_id").join(paid.repartition(parts, "order_id"), "order_id").groupBy(
         "order_id", "customer_id", "date", "category",
         F.coalesce("known_product", F.lit(False)).alias("known_product"),
     ).agg(F.sum("qty").cast("bigint").alias("qty"), money_sum(line_amount()).alias("amount"))
