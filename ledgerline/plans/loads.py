@@ -47,14 +47,24 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 # -- full refresh --------------------------------------------------------
+# Rows that one task sorts; it holds them in memory.
+ROWS_PER_SORT = 2_000_000
+
+
 def full_refresh(store: TableStore, name: str, source: DataFrame,
-                 schema: T.StructType, sort_key: list[str] | None = None) -> DataFrame:
+                 schema: T.StructType, sort_key: list[str] | None = None,
+                 rows_per_sort: int = ROWS_PER_SORT) -> DataFrame:
     """Publish a fresh copy of ``source`` as the new version of ``name``.
 
     Rows are kept as they are (repeats, nulls and out-of-range values
     included); timestamps become whole seconds. Returns the published table.
+    Compressed files can hold many more rows than a task can sort in memory, so
+    with over ``rows_per_sort`` rows a task they are dealt out by ranges of the key.
     """
-    store.publish(name, conform(source, schema), sort_within=sort_key)
+    rows = conform(source, schema)
+    if sort_key and (parts := source.count() // rows_per_sort + 1) > max(source.rdd.getNumPartitions(), 1):
+        rows = rows.repartitionByRange(parts, *sort_key)
+    store.publish(name, rows, sort_within=sort_key)
     refresh_views(store, name)
     return store.read(name, schema)
 

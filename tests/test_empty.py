@@ -28,6 +28,8 @@ def test_job_runs_on_empty_tables(spark, empty_sources, name):
     rows = df.collect()
     if name in ("table_row_counts", "load_if_empty", "daily_run", "build_marts"):
         assert all(r.row_count == 0 for r in rows)
+    elif name in ("data_dictionary", "publish_tested_marts"):  # a row for each column or mart, also of empty ones
+        assert rows and all(r.row_count == 0 for r in rows)
     elif name in ("dq_email_gate", "watermark_advance", "revenue_reconciliation", "dq_range_checks",
                   "load_with_quarantine", "dq_suite", "dq_source_constraints", "approx_order_value_quantiles"):
         assert rows
