@@ -2,35 +2,58 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerline import schemas
+from ledgerline.operators.joins import hot_keys
 
 COLUMNS = "table_name string, column_name string, data_type string, row_count long, null_count long, distinct_count long, min_value string, max_value string"
 
+# Different values of a column that one task holds in memory.
+VALUES_PER_TASK = 1_000_000
+
+
+def count_values(table: DataFrame, column: str, about: int, values_per_task: int = VALUES_PER_TASK) -> int:
+    """Exact number of different non-null values of a column that has ``about`` so many.
+
+    The values are dealt out to as many tasks as they need. Frequent ones are
+    counted on their own, so that no task gets all rows of one.
+    """
+    values = table.select(F.col(f"`{column}`").alias("value")).where("value IS NOT NULL")
+    value_hash = F.xxhash64("value")
+    frequent = value_hash.isin(hot_keys(values.select(value_hash.alias("hash")), "hash"))
+    parts = max(about // values_per_task + 1, table.sparkSession.sparkContext.defaultParallelism)
+    return values.where(frequent).distinct().count() + values.where(~frequent).repartition(parts, "value").distinct().count()
+
 
-def describe_columns(name: str, table: DataFrame) -> DataFrame:
+def describe_columns(name: str, table: DataFrame, values_per_task: int = VALUES_PER_TASK) -> list[tuple]:
     """One row for each column of ``table``: type, rows, nulls, distinct values, and the smallest and largest as text.
 
-    Text is compared by code points, all else by value.
+    Text is compared by code points, all else by value. Columns with few
+    different values are counted together in one scan, each other one by itself,
+    so a task needs the same memory for any number of rows.
     """
     def column(field: StructField) -> Column:
         c = F.col(f"`{field.name}`")
         return F.struct(
-            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(F.lit(1)).alias("row_count"), F.count_if(c.isNull()).alias("null_count"), F.count_distinct(c).alias("distinct_count"),
-            F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"))
+            F.count(F.lit(1)).alias("rows"), F.count_if(c.isNull()).alias("nulls"), F.approx_count_distinct(c).alias("about"),
+            F.min(c).cast("string").alias("least"), F.max(c).cast("string").alias("most"))
 
-    return table.agg(F.array(*map(column, table.schema.fields)).alias("columns")).select(F.inline("columns"))
+    fields = table.schema.fields
+    found = dict(zip(table.columns, table.agg(F.array(*map(column, fields))).first()[0]))
+    few = [c for c in found if found[c].about <= values_per_task]
+    distinct = dict(zip(few, table.agg(*[F.count_distinct(F.col(f"`{c}`")) for c in few]).first())) if few else {}
+    distinct |= {c: count_values(table, c, found[c].about, values_per_task) for c in found if c not in distinct}
+    return [(name, f.name, f.dataType.simpleString(), r.rows, r.nulls, distinct[f.name], r.least, r.most)
+            for f, r in zip(fields, found.values())]
 
 
-def data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+def data_dictionary(tables: dict[str, DataFrame], values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """The columns of all ``tables``, by their names."""
-    return reduce(DataFrame.unionByName, [describe_columns(name, table) for name, table in tables.items()])
+    rows = [row for name, table in tables.items() for row in describe_columns(name, table, values_per_task)]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, COLUMNS)
 
 
 def dictionary_sql(tables: dict[str, tuple[str, dict[str, str]]]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import whole_second
-from ledgerline.operators import marts
+from ledgerline.operators import dictionary, marts
 from ledgerline.plans import loads
 from ledgerline.plans.store import TableStore
 from ledgerline.sources import read_sources
@@ -39,3 +39,15 @@ def test_whole_second_drops_the_fraction_before_and_after_1970(spark):
     got = df.select("n", whole_second("t").alias("t")).orderBy("n")
     assert dict(got.dtypes)["t"] == "timestamp_ntz"
     assert [r.t for r in got.collect()] == [t and t.replace(microsecond=0) for t in times]
+
+
+def test_columns_with_many_values_are_counted_by_more_tasks(spark):
+    # Made up for the test: ids that never repeat, a value on half of the rows, nulls, and a name with a dot.
+    table = spark.range(1000).selectExpr(
+        "id", "IF(id % 2 = 0, 'often', IF(id % 10 = 1, NULL, string(id))) AS text", "CAST(id % 3 AS DECIMAL(12,2)) AS `a.b`",
+        "timestamp_ntz'2026-03-29 02:30:00' + make_interval(0, 0, 0, 0, 0, 0, IF(id < 500, 0, id)) AS time")
+    want = [("t", "id", "bigint", 1000, 0, 1000, "0", "999"), ("t", "text", "string", 1000, 100, 401, "103", "often"),
+            ("t", "a.b", "decimal(12,2)", 1000, 0, 3, "0.00", "2.00"),
+            ("t", "time", "timestamp_ntz", 1000, 0, 501, "2026-03-29 02:30:00", "2026-03-29 02:46:39")]
+    for values_per_task in (100, 1_000_000):
+        assert [tuple(r) for r in dictionary.data_dictionary({"t": table}, values_per_task).collect()] == want
