@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 ACCEPTED_STATUSES = ("new", "paid", "cancelled")
 EMAIL_GATE_THRESHOLD = 0.01
 
+# Rows whose values one task counts; it holds them in memory.
+ROWS_PER_TASK = 2_000_000
+
 REPORT_COLUMNS = ["model", "column_name", "test", "failures", "passed"]
 
 
@@ -125,8 +128,18 @@ def _repeats(column: str) -> Column:
     return F.count_if(F.col(column).isNotNull() & (F.col("n") > 1))
 
 
-def _per_value(df: DataFrame, column: str) -> DataFrame:
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+def _per_value(df: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Number of rows of each value.
+
+    A large table's rows are dealt out so that a task counts about
+    ``rows_per_task``; those of a frequent value go to several tasks first.
+    """
+    parts = df.count() // rows_per_task + 1
+    if parts <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    pieces = df.select(column, F.spark_partition_id().alias("piece")).repartition(parts, column, "piece")
+    counted = pieces.groupBy(column, "piece").agg(F.count(F.lit(1)).alias("n"))
+    return counted.repartition(parts, column).groupBy(column).agg(F.sum("n").alias("n"))
 
 
 def count_unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import whole_second
-from ledgerline.operators import dictionary, marts
+from ledgerline.operators import dictionary, marts, quality
 from ledgerline.plans import loads
 from ledgerline.plans.store import TableStore
 from ledgerline.sources import read_sources
@@ -51,3 +51,12 @@ def test_columns_with_many_values_are_counted_by_more_tasks(spark):
             ("t", "time", "timestamp_ntz", 1000, 0, 501, "2026-03-29 02:30:00", "2026-03-29 02:46:39")]
     for values_per_task in (100, 1_000_000):
         assert [tuple(r) for r in dictionary.data_dictionary({"t": table}, values_per_task).collect()] == want
+
+
+def test_values_of_a_large_table_are_counted_by_more_tasks(spark):
+    # Made up for the test: one value on half of the rows, nulls, and others that occur once or twice.
+    rows = spark.range(0, 1000, 1, 4).selectExpr("IF(id % 2 = 0, -1, IF(id % 10 = 1, NULL, id div 4)) AS v")
+    counted = quality._per_value(rows, "v", rows_per_task=50)
+    assert counted.rdd.getNumPartitions() >= 20
+    assert sorted(map(str, counted.collect())) == sorted(map(str, quality._per_value(rows, "v").collect()))
+    assert {r.v: r.n for r in counted.collect()}[-1] == 500
